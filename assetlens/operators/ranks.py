@@ -72,6 +72,40 @@ def percent_rank_expr(below: str = "_below", n: str = "_n"):
     )
 
 
+class RankSpec:
+    """One rank to add: ``out_col`` = percent rank of ``value_col`` within ``by``."""
+
+    def __init__(self, value_col: str, out_col: str, by: Sequence[str] = (), scale: float | None = None,
+                 digits: int | None = None):
+        self.value_col, self.out_col, self.by = value_col, out_col, list(by)
+        self.scale, self.digits = scale, digits
+
+
+def with_percent_ranks(df: DataFrame, specs: Sequence[RankSpec], num_ranges: int | None = None) -> DataFrame:
+    """Add several exact percent ranks to ``df``.
+
+    Every rank table is computed from ``df`` itself (a projection to its key and value
+    columns, so the scan reads two columns), never from the output of an earlier rank
+    join; chaining them would make each branch recompute all earlier joins.
+    """
+    out = df
+    for i, spec in enumerate(specs):
+        keys = spec.by
+        ranks = value_percent_ranks(df.select(*keys, spec.value_col), spec.value_col, keys, num_ranges)
+        rank = percent_rank_expr()
+        if spec.scale is not None:
+            rank = rank * F.lit(float(spec.scale))
+        if spec.digits is not None:
+            rank = F.round(rank, spec.digits)
+        tag = f"_r{i}_"
+        ranks = ranks.select(
+            *[F.col(k).alias(f"{tag}{k}") for k in keys], F.col(spec.value_col).alias(f"{tag}v"), rank.alias(spec.out_col)
+        )
+        cond = [out[k] == ranks[f"{tag}{k}"] for k in keys] + [out[spec.value_col].eqNullSafe(ranks[f"{tag}v"])]
+        out = out.join(ranks, on=cond, how="inner").drop(*[f"{tag}{k}" for k in keys], f"{tag}v")
+    return out
+
+
 def with_percent_rank(
     df: DataFrame,
     value_col: str,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from assetlens.functions.lifecycle import risk_band
 from assetlens.operators.positions import descending, with_positions
-from assetlens.operators.ranks import with_percent_rank
+from assetlens.operators.ranks import RankSpec, with_percent_ranks
 from assetlens.plans.assets import SCORE_COLUMNS, load_assets
 
 DEFAULT_RUN_DATE = "2026-06-30"
@@ -82,11 +82,12 @@ def risk_bands(assets: DataFrame) -> DataFrame:
 
 def with_company_ranks(assets: DataFrame) -> DataFrame:
     """Within-company percent rank of energy and CO2 on a 0-100 scale, rounded to 2 places."""
-    ranked = with_percent_rank(
-        assets, "estimated_energy_use_kwh", "energy_percentile_rank", by=["company_id"], scale=100.0, digits=2
-    )
-    return with_percent_rank(
-        ranked, "carbon_usage_kg", "co2_percentile_rank", by=["company_id"], scale=100.0, digits=2
+    return with_percent_ranks(
+        assets,
+        [
+            RankSpec("estimated_energy_use_kwh", "energy_percentile_rank", ["company_id"], scale=100.0, digits=2),
+            RankSpec("carbon_usage_kg", "co2_percentile_rank", ["company_id"], scale=100.0, digits=2),
+        ],
     )
 
 

@@ -34,7 +34,6 @@ def store_root(spark: SparkSession) -> str:
         )
     folder = tempfile.mkdtemp(prefix="assetlens-store-")
     spark.sparkContext.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
     return folder
 
 
@@ -45,5 +44,8 @@ def table_path(spark: SparkSession, name: str, store: str | None = None) -> str:
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared checkpoint folder (never a local checkpoint)."""
-    store_root(df.sparkSession)
+    spark = df.sparkSession
+    root = store_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(os.path.join(root, "checkpoints"))
     return df.checkpoint(eager=True)

@@ -13,6 +13,7 @@ def data_dir(scale: str = "sf0.01") -> str:
 def spark():
     session = (
         SparkSession.builder.master("local[8]")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="assetlens-test-"))
         .appName("assetlens-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
@@ -22,21 +23,11 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="assetlens-test-")
-        session.sparkContext.setCheckpointDir(folder)
-        session.conf.set("spark.checkpoint.dir", folder)
     yield session
     session.stop()
 
 
 @pytest.fixture()
-def fresh_store(spark):
+def fresh_store():
     """A new, empty store folder for jobs that write tables."""
-    old = spark.conf.get("spark.checkpoint.dir")
-    folder = tempfile.mkdtemp(prefix="assetlens-store-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    yield folder
-    spark.conf.set("spark.checkpoint.dir", old)
-    spark.sparkContext.setCheckpointDir(old)
+    return tempfile.mkdtemp(prefix="assetlens-store-")
