@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from assetlens.functions.lifecycle import days_as_int
 from assetlens.sources.tables import overwrite_table, read_table
-from assetlens.session import table_path
+from assetlens.session import run_store, table_path
 
 DAY_COLUMNS = (
     "eol_days_remaining",
@@ -116,10 +116,26 @@ def load_assets(spark: SparkSession, root: str, company_filter: str | None = Non
     return ingest_assets(read_table(spark, root, "assets"), company_filter)[0]
 
 
-def asset_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
+def asset_feed_ingest(spark: SparkSession, raw: DataFrame, store: str | None = None) -> DataFrame:
     """Ingest job: write the normalized feed and its quarantine, return the normalized rows."""
-    valid, quarantine = ingest_assets(read_table(spark, root, "assets"))
-    overwrite_table(quarantine, table_path(spark, "asset_quarantine"))
-    path = table_path(spark, "assets_normalized")
+    valid, quarantine = ingest_assets(raw)
+    overwrite_table(quarantine, table_path(spark, "asset_quarantine", store))
+    path = table_path(spark, "assets_normalized", store)
     overwrite_table(valid, path)
     return spark.read.parquet(path)
+
+
+def query_asset_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return asset_feed_ingest(spark, read_table(spark, root, "assets"), run_store(spark, "asset-ingest"))
+
+
+# Reference SQL (DuckDB, view ``assets``): the normalized, typed rows that have both keys.
+ASSET_FEED_INGEST_SQL = """SELECT company_id, serial_number, asset_name,
+  CAST(trunc(TRY_CAST(trim(end_of_support_days_remaining) AS DOUBLE)) AS INTEGER) AS eos_support_days_remaining,
+  CAST(trunc(TRY_CAST(trim(end_of_sale_days_remaining) AS DOUBLE)) AS INTEGER) AS eos_days_remaining,
+  CAST(trunc(TRY_CAST(trim(end_of_life_days_remaining) AS DOUBLE)) AS INTEGER) AS eol_days_remaining,
+  CAST(trunc(TRY_CAST(trim(contract_days_remaining) AS DOUBLE)) AS INTEGER) AS contract_days_remaining,
+  estimated_energy_use AS estimated_energy_use_kwh, carbon_usage AS carbon_usage_kg,
+  ceo_score, cfo_score, cio_score, security_score, sustainability_score,
+  timezone('UTC', extracted_at) AS extracted_at
+FROM assets WHERE company_id IS NOT NULL AND serial_number IS NOT NULL"""

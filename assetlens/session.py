@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,3 +50,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(os.path.join(root, "checkpoints"))
     return df.checkpoint(eager=True)
+
+
+def run_store(spark: SparkSession, job: str) -> str:
+    """A folder of its own under the shared store for one run of ``job``.
+
+    Jobs that keep state between runs (a tier config, a transfer log, stored
+    recommendations) take a store argument; a caller that wants an independent run over
+    the given input tables passes this fresh folder, so earlier runs in the same session
+    cannot change the result.
+    """
+    return os.path.join(store_root(spark), "runs", f"{job}-{uuid.uuid4().hex}")

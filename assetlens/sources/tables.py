@@ -77,7 +77,10 @@ def upsert_table(
     are rewritten. Returns the stored rows after the write.
     """
     spark = source.sparkSession
-    dupes = source.where(F.greatest(*[F.col(k).isNotNull() for k in keys])).groupBy(*keys).count().where("count > 1")
+    all_keys = F.lit(True)
+    for k in keys:
+        all_keys = all_keys & F.col(k).isNotNull()
+    dupes = source.where(all_keys).groupBy(*keys).count().where("count > 1")
     if dupes.limit(1).count() > 0:
         raise ValueError(f"upsert source holds a key of {list(keys)} more than once")
     target = read_stored(spark, path)
