@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assetlens.functions.lifecycle import days_as_int
+from assetlens.operators.spread import spread
 from assetlens.sources.tables import overwrite_table, read_table
 from assetlens.session import run_store, table_path
 
@@ -104,7 +105,7 @@ def ingest_assets(raw: DataFrame, company_filter: str | None = None) -> tuple[Da
 
     Repeated rows and repeated keys stay; keys are kept exactly as delivered.
     """
-    typed = cast_columns(normalize_columns(raw))
+    typed = cast_columns(normalize_columns(spread(raw)))
     valid, quarantine = split_valid(typed)
     if company_filter is not None:
         valid = valid.where(F.col("company_id") == F.lit(company_filter))

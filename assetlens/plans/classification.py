@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from assetlens.functions.licenses import OTHER_FAMILY, UNKNOWN_TIER, keyword_classification
 from assetlens.functions.replies import json_array_items, json_field
 from assetlens.operators.joins import bounded_broadcast
+from assetlens.operators.spread import spread
 from assetlens.session import cut_lineage, run_store, table_path
 from assetlens.sources.tables import append_table, overwrite_table, read_stored, read_table, upsert_table
 
@@ -153,7 +154,7 @@ def classification_responses(replies: DataFrame) -> DataFrame:
     with no item is OMITTED and an unusable reply makes every requested name FAILED, both
     with OTHER, 0, Unknown and confidence 0.
     """
-    latest = replies.groupBy("batch_id").agg(
+    latest = spread(replies).groupBy("batch_id").agg(
         F.max_by(F.struct("requested_names", "reply_text"), "attempt").alias("_r")
     )
     parsed = latest.select(

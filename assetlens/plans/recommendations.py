@@ -23,10 +23,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assetlens.functions.replies import json_array_items, json_keys
-from assetlens.functions.rules import filter_matches, parse_filters, skipped_count
+from assetlens.functions.rules import (
+    condition_slots,
+    filter_matches,
+    parse_filters,
+    skipped_count,
+    slot_count,
+    slots_match,
+)
 from assetlens.operators.inference import Completion, answer_prompts, unanswered
 from assetlens.operators.joins import bounded_broadcast
 from assetlens.operators.positions import with_positions
+from assetlens.operators.spread import spread
 from assetlens.plans.assets import ingest_assets
 from assetlens.plans.intelligence import (
     DEFAULT_RUN_DATE,
@@ -68,6 +76,10 @@ MAX_ERROR_CHARS = 2000
 ACTIVE, EXPIRED = "ACTIVE", "EXPIRED"
 # Rows of recommendations the link join ships to every executor at most.
 MAX_BROADCAST_RECOMMENDATIONS = 2_000_000
+# Reply keys (company, persona, date) joined back to the replies by broadcast at most.
+MAX_BROADCAST_REPLY_KEYS = 5_000_000
+# Matched assets above which one recommendation is ranked without a single-task window.
+HOT_RECOMMENDATION_ROWS = 1_000_000
 
 REPLY_KEY = ("company_id", "persona_code", "run_date")
 RECOMMENDATION_COLUMNS = (
@@ -83,12 +95,17 @@ def _date(value) -> F.Column:
 
 
 def latest_replies(replies: DataFrame) -> DataFrame:
-    """The highest attempt per (company, persona, run date), with the number of attempts."""
-    fields = [c for c in replies.columns if c not in REPLY_KEY]
-    return replies.groupBy(*REPLY_KEY).agg(
-        F.max_by(F.struct(*fields), "attempt").alias("_r"),
-        F.count_distinct("attempt").cast("int").alias("attempts"),
-    ).select(*REPLY_KEY, "_r.*", "attempts")
+    """The highest attempt per (company, persona, run date), with the number of attempts.
+
+    Only the keys and attempt numbers are aggregated; the reply rows themselves are kept
+    where they are (a broadcast join against the per-key maximum, behind a row check), so
+    the parsing that follows runs in the input's own partitions.
+    """
+    rows = spread(replies)
+    best = rows.groupBy(*REPLY_KEY).agg(
+        F.max("attempt").alias("attempt"), F.count_distinct("attempt").cast("int").alias("attempts")
+    )
+    return rows.join(bounded_broadcast(best, MAX_BROADCAST_REPLY_KEYS), on=[*REPLY_KEY, "attempt"], how="inner")
 
 
 def recommendation_responses(replies: DataFrame) -> DataFrame:
@@ -100,27 +117,25 @@ def recommendation_responses(replies: DataFrame) -> DataFrame:
     latest = latest_replies(replies).select(
         *REPLY_KEY, json_array_items(F.col("reply_text")).alias("_items"), "reply_text"
     )
+    parse_ok = F.col("_items").isNotNull()
+    # An unusable reply explodes to one placeholder element, an empty array to none.
+    elements = F.when(parse_ok, F.col("_items")).otherwise(F.array(F.lit(None).cast("string")))
     error = (
-        F.when(F.col("reply_text").isNull(), F.lit("no reply"))
+        F.when(parse_ok, F.lit(None).cast("string"))
+        .when(F.col("reply_text").isNull(), F.lit("no reply"))
         .otherwise(F.lit("reply is not a JSON array"))
     )
-    failed = latest.where(F.col("_items").isNull()).select(
-        *REPLY_KEY,
-        F.lit(None).cast("int").alias("item_pos"),
-        F.lit(None).cast("string").alias("item_json"),
-        F.lit(False).alias("parse_ok"),
-        error.alias("error_message"),
+    exploded = latest.select(
+        *REPLY_KEY, parse_ok.alias("parse_ok"), error.alias("error_message"),
+        F.posexplode(elements).alias("_pos", "_item"),
     )
-    items = latest.where(F.col("_items").isNotNull()).select(
-        *REPLY_KEY, F.posexplode("_items").alias("item_pos", "item_json")
-    ).select(
+    return exploded.select(
         *REPLY_KEY,
-        F.col("item_pos").cast("int"),
-        "item_json",
-        F.lit(True).alias("parse_ok"),
-        F.lit(None).cast("string").alias("error_message"),
+        F.when(F.col("parse_ok"), F.col("_pos")).cast("int").alias("item_pos"),
+        F.when(F.col("parse_ok"), F.col("_item")).alias("item_json"),
+        "parse_ok",
+        "error_message",
     )
-    return items.unionByName(failed)
 
 
 def recommendation_id(company: F.Column, persona: F.Column, day: F.Column, pos: F.Column) -> F.Column:
@@ -201,7 +216,33 @@ def _metric_of(sort_col: F.Column) -> F.Column:
     return expr
 
 
-def recommendation_assets(recommendations: DataFrame, snapshot: DataFrame) -> DataFrame:
+def drilldown_ranks(linked: DataFrame, hot_rows: int = HOT_RECOMMENDATION_ROWS) -> DataFrame:
+    """Add ``sort_rank``: 0-based position by metric ascending (NULLs last), serial, then name.
+
+    Most recommendations match a modest number of assets and are ranked with a window per
+    recommendation. A recommendation matching more than ``hot_rows`` assets (one very
+    large company) would put all of them in one task, so those few are ranked with
+    range-partitioned counting instead; their ids come from a per-recommendation count,
+    which is at most (all rows / ``hot_rows``) ids and is broadcast.
+    """
+    counts = linked.groupBy("recommendation_id").agg(F.count(F.lit(1)).alias("_rows"))
+    hot = F.broadcast(counts.where(F.col("_rows") > hot_rows).select("recommendation_id"))
+    normal = linked.join(hot, "recommendation_id", "left_anti")
+    in_rec = Window.partitionBy("recommendation_id").orderBy(
+        F.col("metric_value").asc_nulls_last(), "serial_number", F.col("asset_name").asc_nulls_first()
+    )
+    ranked = normal.withColumn("sort_rank", (F.row_number().over(in_rec) - 1).cast("int"))
+    big = linked.join(hot, "recommendation_id", "left_semi")
+    order = [F.struct(F.col("metric_value").isNull().alias("n"), F.col("metric_value").alias("v")), F.col("serial_number")]
+    placed = with_positions(big, order, "_pos", by=["recommendation_id"])
+    tie = Window.partitionBy("recommendation_id", "_pos").orderBy(F.col("asset_name").asc_nulls_first())
+    big_ranked = placed.withColumn("sort_rank", (F.col("_pos") - 1 + F.row_number().over(tie) - 1).cast("int")).drop("_pos")
+    return ranked.unionByName(big_ranked)
+
+
+def recommendation_assets(
+    recommendations: DataFrame, snapshot: DataFrame, hot_rows: int = None
+) -> DataFrame:
     """Every recommendation linked to the assets its filter selects, ranked for drill-down.
 
     ``snapshot`` holds risk feature rows of the recommendations' dates (``computed_date``)
@@ -209,7 +250,12 @@ def recommendation_assets(recommendations: DataFrame, snapshot: DataFrame) -> Da
     the sort metric ascending, NULLs last, then serial number; exact ties get consecutive
     ranks.
     """
-    recs = recommendations.select(
+    assets = snapshot.select(
+        "company_id", "serial_number", "asset_name",
+        *[c for c in snapshot.columns if c.endswith(("_days_remaining", "_risk_band", "_flag")) or c in ("estimated_energy_use_kwh", "carbon_usage_kg")],
+        *(["computed_date"] if "computed_date" in snapshot.columns else []),
+    )
+    parsed = recommendations.select(
         "recommendation_id",
         F.col("company_id").alias("_company"),
         "persona_code",
@@ -217,16 +263,17 @@ def recommendation_assets(recommendations: DataFrame, snapshot: DataFrame) -> Da
         "sort_metric_col",
         parse_filters(F.col("filter_definition")).alias("_conditions"),
     ).where(F.size("_conditions") > 0)
-    recs = bounded_broadcast(recs, MAX_BROADCAST_RECOMMENDATIONS)
-    assets = snapshot.select(
-        "company_id", "serial_number", "asset_name",
-        *[c for c in snapshot.columns if c.endswith(("_days_remaining", "_risk_band", "_flag")) or c in ("estimated_energy_use_kwh", "carbon_usage_kg")],
-        *(["computed_date"] if "computed_date" in snapshot.columns else []),
+    parsed = cut_lineage(parsed)
+    slots = slot_count(parsed, "_conditions", assets.columns)
+    recs = parsed.select(
+        "recommendation_id", "_company", "persona_code", "_date", "sort_metric_col",
+        *condition_slots(F.col("_conditions"), slots, assets.columns),
     )
+    recs = bounded_broadcast(recs, MAX_BROADCAST_RECOMMENDATIONS)
     on = [assets["company_id"] == recs["_company"]]
     if "computed_date" in snapshot.columns:
         on.append(assets["computed_date"] == recs["_date"])
-    on.append(filter_matches(F.col("_conditions"), assets.columns))
+    on.append(slots_match(slots, assets.columns))
     linked = assets.join(recs, on=on, how="inner").select(
         "recommendation_id",
         "company_id",
@@ -237,10 +284,7 @@ def recommendation_assets(recommendations: DataFrame, snapshot: DataFrame) -> Da
         F.col("sort_metric_col").alias("metric_col_name"),
         F.col("_date").alias("snapshot_date"),
     )
-    order = [F.struct(F.col("metric_value").isNull().alias("n"), F.col("metric_value").alias("v")), F.col("serial_number")]
-    placed = with_positions(linked, order, "_pos", by=["recommendation_id"])
-    tie = Window.partitionBy("recommendation_id", "_pos").orderBy("asset_name")
-    ranked = placed.withColumn("sort_rank", (F.col("_pos") - 1 + F.row_number().over(tie) - 1).cast("int"))
+    ranked = drilldown_ranks(cut_lineage(linked), HOT_RECOMMENDATION_ROWS if hot_rows is None else hot_rows)
     return ranked.select(
         F.sha2(F.concat_ws("#", "recommendation_id", F.col("sort_rank").cast("string")), 256).alias("rec_asset_id"),
         "recommendation_id", "company_id", "persona_code", "serial_number", "asset_name",
@@ -460,17 +504,16 @@ def _validated(spark: SparkSession, root: str) -> DataFrame:
     return recommendation_validate(recommendation_responses(_replies(spark, root)))
 
 
-def _linked(spark: SparkSession, root: str) -> DataFrame:
-    recs = cut_lineage(_validated(spark, root))
+def _linked(spark: SparkSession, root: str, recs: DataFrame | None = None) -> DataFrame:
+    recs = cut_lineage(_validated(spark, root)) if recs is None else recs
     snapshot = risk_feature_snapshot(_assets(spark, root), keep_all_columns=True).drop("computed_date")
     return recommendation_assets(recs, snapshot)
 
 
-def _first_recommendation(spark: SparkSession, root: str) -> dict:
+def _busiest(linked: DataFrame) -> str:
     """The recommendation with the most matched assets (ties by id): a busy drill-down."""
-    counts = recommendation_asset_counts(_validated(spark, root), _linked(spark, root))
-    row = counts.orderBy(F.desc("asset_count_snapshot"), "recommendation_id").first()
-    return row.asDict() if row else {"recommendation_id": ""}
+    row = linked.groupBy("recommendation_id").count().orderBy(F.desc("count"), "recommendation_id").first()
+    return row["recommendation_id"] if row else ""
 
 
 def query_recommendation_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -496,7 +539,8 @@ def query_recommendation_assets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def query_recommendation_asset_counts(spark: SparkSession, root: str) -> DataFrame:
-    return recommendation_asset_counts(_validated(spark, root), _linked(spark, root))
+    recs = cut_lineage(_validated(spark, root))
+    return recommendation_asset_counts(recs, _linked(spark, root, recs))
 
 
 def query_expire_recommendations(spark: SparkSession, root: str) -> DataFrame:
@@ -515,12 +559,14 @@ def query_latest_recommendations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def query_drilldown_page(spark: SparkSession, root: str) -> DataFrame:
-    return drilldown_page(_linked(spark, root), _first_recommendation(spark, root)["recommendation_id"])
+    linked = cut_lineage(_linked(spark, root))
+    return drilldown_page(linked, _busiest(linked))
 
 
 def query_drilldown_csv_export(spark: SparkSession, root: str) -> DataFrame:
     path = os.path.join(run_store(spark, "drilldown-csv"), "drilldown.csv")
-    return drilldown_csv_export(_linked(spark, root), _first_recommendation(spark, root)["recommendation_id"], path)
+    linked = cut_lineage(_linked(spark, root))
+    return drilldown_csv_export(linked, _busiest(linked), path)
 
 
 def query_llm_audit_log(spark: SparkSession, root: str) -> DataFrame:
