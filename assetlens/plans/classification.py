@@ -13,11 +13,16 @@ count), and model replies are parsed with Spark's JSON functions.
 
 from __future__ import annotations
 
+import json
+import re
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assetlens.functions.licenses import OTHER_FAMILY, UNKNOWN_TIER, keyword_classification
 from assetlens.functions.replies import json_array_items, json_field
+from assetlens.operators.inference import Completion, answer_prompts, unanswered
 from assetlens.operators.joins import bounded_broadcast
 from assetlens.operators.spread import spread
 from assetlens.session import cut_lineage, run_store, table_path
@@ -144,6 +149,45 @@ def classification_prompts(batches: DataFrame) -> DataFrame:
     )
 
 
+def classify_with_model(
+    spark: SparkSession,
+    names: DataFrame,
+    complete: Callable[[str, str], Completion | str],
+    store: str,
+    attempts: int = 3,
+) -> DataFrame:
+    """Ask a model to classify ``names`` in batches of 50 and store its replies once.
+
+    Replies are appended to ``classifier_replies`` under ``store`` in the same shape as
+    stored replies (batch_id, requested_names, attempt, reply_text, error_message,
+    received_at); batches whose prompt already has a stored successful reply are not
+    asked again. A reply that is not a usable JSON array counts as a failed attempt and is
+    retried. Returns one classification per batch and name (``classification_responses``
+    over the stored replies of these batches).
+    """
+    batches = cut_lineage(license_name_batches(names))
+    prompts = classification_prompts(batches)
+    path = table_path(spark, "classifier_replies", store)
+    stored = read_stored(spark, path)
+    todo = cut_lineage(unanswered(prompts, stored))
+
+    def usable(text: str) -> bool:
+        try:
+            root = json.loads(re.sub(r"```[A-Za-z0-9_+\-]*", "", text).strip())
+        except ValueError:
+            return False
+        return isinstance(root, list) or (isinstance(root, dict) and any(isinstance(v, list) for v in root.values()))
+
+    answers = cut_lineage(answer_prompts(todo, complete, attempts=attempts, is_valid=usable))
+    requested = batches.groupBy("batch_id").agg(F.array_sort(F.collect_list("license_name")).alias("requested_names"))
+    rows = todo.select("batch_id", "prompt_hash").join(answers, "prompt_hash").join(requested, "batch_id").select(
+        "batch_id", "requested_names", "attempt", "reply_text", "error_message", "received_at", "prompt_hash"
+    )
+    append_table(rows, path)
+    mine = spark.read.parquet(path).join(batches.select("batch_id").distinct(), "batch_id", "left_semi")
+    return classification_responses(mine.drop("prompt_hash"))
+
+
 def classification_responses(replies: DataFrame) -> DataFrame:
     """One classification per batch and requested name from each batch's latest reply.
 
@@ -348,9 +392,13 @@ def run_license_classification(
     store: str,
     batch_id: str = DEFAULT_BATCH_ID,
     run_ts: str = DEFAULT_RUN_TS,
+    complete: Callable[[str, str], Completion | str] | None = None,
 ) -> DataFrame:
     """Classify new names, route them, promote reviews and overrides, enrich inventory.
 
+    Names are classified by keyword rules, or by a model when ``complete`` is given (its
+    replies are stored under ``store`` and read back, so reruns do not ask again).
+
     The tier config, review queue and enriched inventory are kept under ``store``; the
     first run seeds config and review from the given tables. Returns the names routed in
     this run (none on a rerun, since they are then configured or queued).
@@ -361,7 +409,10 @@ def run_license_classification(
     current_review = _stored_or_seed(spark, review_path, normalized_review(review))
 
     new_names = unclassified_licenses(inventory, current_config, current_review)
-    classified = license_keyword_classify(new_names)
+    if complete is None:
+        classified = license_keyword_classify(new_names)
+    else:
+        classified = classify_with_model(spark, new_names, complete, store).drop("batch_id", "status")
     routed = cut_lineage(confidence_routing(classified, batch_id))
     write_routed(routed, config_path, review_path, run_ts)
 

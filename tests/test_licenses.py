@@ -254,3 +254,41 @@ def test_transfer_run_skips_logged_batch(spark, fresh_store):
     log = spark.read.parquet(f"{fresh_store}/tables/transfer_log")
     assert log.count() == first
     assert log.select("transferred_at").distinct().count() == 1
+
+
+def test_model_classification_path(spark, fresh_store):
+    calls = spark.sparkContext.accumulator(0)
+
+    def complete(system_prompt, user_prompt):
+        # A made-up classifier for the test: a fenced JSON array that skips each batch's first name.
+        calls.add(1)
+        names = json.loads(user_prompt[user_prompt.index("["):])
+        items = [
+            {"license_name": n, "license_family": "DNA", "tier_level": "2", "tier_name": "Advantage", "confidence": 0.8}
+            for n in names[1:]
+        ]
+        return "```json\n" + json.dumps(items) + "\n```"
+
+    names = spark.createDataFrame([(f"DNA Advantage {i}",) for i in range(120)], "license_name string")
+    got = classification.classify_with_model(spark, names, complete, fresh_store).toPandas()
+    assert len(got) == 120 and got["batch_id"].nunique() == 3
+    assert (got["status"] == "OMITTED").sum() == 3 and (got["status"] == "OK").sum() == 117
+    ok = got[got["status"] == "OK"]
+    assert (ok["tier_level"] == 2).all() and (ok["confidence"] == 0.8).all()
+    first_calls = calls.value
+    again = classification.classify_with_model(spark, names, complete, fresh_store)
+    assert again.count() == 120 and calls.value == first_calls
+
+
+def test_model_failures_route_to_review(spark, fresh_store):
+    def complete(system_prompt, user_prompt):
+        # A made-up model for the test that never returns JSON.
+        return "I cannot classify these."
+
+    names = spark.createDataFrame([("ISE Base",), ("Odd Name",)], "license_name string")
+    got = classification.classify_with_model(spark, names, complete, fresh_store, attempts=2).collect()
+    assert {r.status for r in got} == {"FAILED"} and all(r.confidence == 0.0 for r in got)
+    routed = classification.confidence_routing(
+        spark.createDataFrame(got).drop("batch_id", "status"), "m1"
+    ).collect()
+    assert all(r.destination == "REVIEW" for r in routed)
