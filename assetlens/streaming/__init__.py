@@ -1 +1,56 @@
-"""Incremental delivery of the asset feed with Structured Streaming."""
+"""Incremental delivery of the asset feed with Structured Streaming.
+
+The asset jobs are daily batches. When feed files arrive through the day, the same ingest
+(normalized rows plus a quarantine of keyless rows) can run as each file lands:
+``stream_asset_feed`` reads new Parquet files of a feed folder, applies
+``assetlens.plans.assets.ingest_assets`` to every micro-batch and writes both outputs.
+Progress lives in a checkpoint folder, so a restarted query (or a lost executor) resumes
+without reading a file twice.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from assetlens.plans.assets import ingest_assets
+from assetlens.session import table_path
+from assetlens.sources.tables import replace_partitions
+
+
+def stream_asset_feed(
+    spark: SparkSession,
+    feed_dir: str,
+    store: str,
+    checkpoint_dir: str,
+    schema=None,
+    available_now: bool = True,
+    max_files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Start the incremental ingest of ``feed_dir``; returns the running query.
+
+    ``schema`` defaults to the schema of the files already in the folder. With
+    ``available_now`` the query ingests what is there and stops; otherwise it keeps
+    watching the folder. Normalized rows go to ``assets_normalized`` and keyless rows to
+    ``asset_quarantine`` under ``store``, each partitioned by ``feed_batch``.
+    """
+    if schema is None:
+        schema = spark.read.parquet(feed_dir).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    feed = reader.parquet(feed_dir)
+    valid_path = table_path(spark, "assets_normalized", store)
+    quarantine_path = table_path(spark, "asset_quarantine", store)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # Each micro-batch replaces its own partition, so a batch replayed after a failure
+        # rewrites the same rows instead of adding them twice.
+        valid, quarantine = ingest_assets(batch)
+        replace_partitions(valid.withColumn("feed_batch", F.lit(batch_id)), valid_path, ["feed_batch"])
+        replace_partitions(quarantine.withColumn("feed_batch", F.lit(batch_id)), quarantine_path, ["feed_batch"])
+
+    writer = feed.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
