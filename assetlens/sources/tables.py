@@ -115,11 +115,14 @@ def rewrite_clustered(spark: SparkSession, path: str, keys: Sequence[str]) -> tu
 
 
 def write_single_csv(df: DataFrame, path: str, order_by: Sequence[str]) -> None:
-    """Exactly one CSV file with a header, rows in ``order_by`` order."""
+    """Exactly one CSV file with a header, rows in ``order_by`` order, in a new folder ``path``.
+
+    An existing ``path`` is an error: an export never replaces a folder it did not make.
+    """
     (
         df.repartition(1)
         .sortWithinPartitions(*order_by)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("header", "true")
         .option("emptyValue", "")
         .csv(path)
