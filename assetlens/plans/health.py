@@ -21,7 +21,7 @@ from assetlens.operators.bottom_n import bottom_n_distinct
 from assetlens.operators.inference import Completion, answer_prompts
 from assetlens.operators.ranks import RankSpec, with_percent_ranks
 from assetlens.plans.assets import SCORE_COLUMNS, normalize_columns, REQUIRED_COLUMNS
-from assetlens.session import table_path
+from assetlens.session import cut_lineage, table_path
 from assetlens.sources.tables import overwrite_table, read_table
 
 # Health dimension name and the feed column holding its days.
@@ -432,12 +432,12 @@ def query_bucket_samples(spark: SparkSession, root: str) -> DataFrame:
 
 
 def query_bucket_narratives(spark: SparkSession, root: str) -> DataFrame:
-    rows = _bucket_rows(spark, root)
+    rows = cut_lineage(_bucket_rows(spark, root))
     return bucket_narratives(bucket_summary(rows), bucket_samples(rows))
 
 
 def query_bucket_linkback(spark: SparkSession, root: str) -> DataFrame:
-    rows = _bucket_rows(spark, root)
+    rows = cut_lineage(_bucket_rows(spark, root))
     summary = bucket_summary(rows)
     return bucket_linkback(rows, summary, bucket_narratives(summary, bucket_samples(rows)))
 
@@ -457,7 +457,7 @@ def query_multi_bucket_assets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def query_bottom_n_assets(spark: SparkSession, root: str) -> DataFrame:
-    return bottom_n_assets(_features(spark, root))
+    return bottom_n_assets(cut_lineage(_features(spark, root)))
 
 
 def query_bucket_worklist(spark: SparkSession, root: str) -> DataFrame:
