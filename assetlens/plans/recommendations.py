@@ -74,10 +74,13 @@ DEFAULT_CATEGORY = "COMPOSITE"
 TITLE_CHARS = 80
 MAX_ERROR_CHARS = 2000
 ACTIVE, EXPIRED = "ACTIVE", "EXPIRED"
-# Rows of recommendations the link join ships to every executor at most.
-MAX_BROADCAST_RECOMMENDATIONS = 2_000_000
-# Reply keys (company, persona, date) joined back to the replies by broadcast at most.
-MAX_BROADCAST_REPLY_KEYS = 5_000_000
+# Rows of recommendations the link join ships to every executor at most: with ids, keys
+# and the typed condition slots a row is a few hundred bytes, so this stays near 100 MB.
+# Above it the join shuffles on company and date, and AQE splits a skewed company.
+MAX_BROADCAST_RECOMMENDATIONS = 400_000
+# Reply keys (company, persona, date, attempt) joined back to the replies by broadcast at
+# most (about 60 bytes each).
+MAX_BROADCAST_REPLY_KEYS = 2_000_000
 # Matched assets above which one recommendation is ranked without a single-task window.
 HOT_RECOMMENDATION_ROWS = 1_000_000
 
@@ -108,15 +111,22 @@ def latest_replies(replies: DataFrame) -> DataFrame:
     return rows.join(bounded_broadcast(best, MAX_BROADCAST_REPLY_KEYS), on=[*REPLY_KEY, "attempt"], how="inner")
 
 
-def recommendation_responses(replies: DataFrame) -> DataFrame:
-    """One row per recommendation item of each latest reply, or one failure row per unusable reply.
+def parsed_replies(replies: DataFrame) -> DataFrame:
+    """Latest replies with ``_items``: the item JSON texts, NULL for an unusable reply.
 
     Code fences are removed anywhere; the rest must be one JSON array (a wrapping object
-    counts as unusable). An empty array gives no rows.
+    counts as unusable). Both the recommendation items and the audit log read this, so a
+    run parses each reply once.
     """
-    latest = latest_replies(replies).select(
-        *REPLY_KEY, json_array_items(F.col("reply_text")).alias("_items"), "reply_text"
-    )
+    return latest_replies(replies).withColumn("_items", json_array_items(F.col("reply_text")))
+
+
+def recommendation_responses(replies: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    """One row per recommendation item of each latest reply, or one failure row per unusable reply.
+
+    An empty array gives no rows. ``parsed`` (from ``parsed_replies``) skips parsing again.
+    """
+    latest = parsed_replies(replies) if parsed is None else parsed
     parse_ok = F.col("_items").isNotNull()
     # An unusable reply explodes to one placeholder element, an empty array to none.
     elements = F.when(parse_ok, F.col("_items")).otherwise(F.array(F.lit(None).cast("string")))
@@ -348,10 +358,10 @@ def drilldown_csv_export(linked: DataFrame, recommendation_id: str, path: str) -
     return spark.read.option("header", "true").schema(schema).csv(path)
 
 
-def llm_audit_log(replies: DataFrame, failures_only: bool = False) -> DataFrame:
+def llm_audit_log(replies: DataFrame, failures_only: bool = False, parsed: DataFrame | None = None) -> DataFrame:
     """One audit row per model call (company, persona, run date) from its latest attempt."""
-    latest = latest_replies(replies)
-    parsed_ok = json_array_items(F.col("reply_text")).isNotNull()
+    latest = parsed_replies(replies) if parsed is None else parsed
+    parsed_ok = F.col("_items").isNotNull()
     failed_call = F.col("reply_text").isNull()
     error = (
         F.when(failed_call, F.substring(F.coalesce("error_message", F.lit("")), 1, MAX_ERROR_CHARS))
@@ -448,8 +458,9 @@ def run_asset_intelligence(
     day_replies = replies.where(F.col("run_date") == _date(run_date)).join(
         assets.select("company_id").distinct(), "company_id", "left_semi"
     )
-    append_table(llm_audit_log(day_replies), table_path(spark, "llm_audit_log", store))
-    recs = cut_lineage(recommendation_validate(recommendation_responses(day_replies)))
+    parsed = cut_lineage(parsed_replies(day_replies))
+    append_table(llm_audit_log(day_replies, parsed=parsed), table_path(spark, "llm_audit_log", store))
+    recs = cut_lineage(recommendation_validate(recommendation_responses(day_replies, parsed=parsed)))
     rec_path = table_path(spark, "recommendations", store)
     upsert_table(recs, rec_path, ["recommendation_id"], replace_keys=["company_id", "persona_code", "computed_date"])
 

@@ -283,3 +283,22 @@ def test_intelligence_run_rerun_and_dry_run(spark, fresh_store):
     assert all(r.rows_before == r.rows_after for r in rewritten.values()) and len(rewritten) == 4
     after = spark.read.parquet(f"{fresh_store}/tables/recommendations")
     assert after.count() == first["recommendations"] + earlier["recommendations"]
+
+
+def test_link_paths_agree(spark, monkeypatch):
+    """The shuffle join (above the broadcast bound) and the split ranking of very large
+    recommendations give exactly the rows of the default plan."""
+    root = data_dir("sf0.01")
+    recs = rec.query_recommendation_validate(spark, root).cache()
+    snapshot = intelligence.risk_feature_snapshot(load_assets(spark, root), keep_all_columns=True).drop("computed_date").cache()
+    cols = ["recommendation_id", "serial_number", "asset_name", "metric_value", "sort_rank", "rec_asset_id"]
+    default = rec.recommendation_assets(recs, snapshot).select(*cols)
+    split = rec.recommendation_assets(recs, snapshot, hot_rows=50).select(*cols)
+    monkeypatch.setattr(rec, "MAX_BROADCAST_RECOMMENDATIONS", 0)
+    shuffled = rec.recommendation_assets(recs, snapshot).select(*cols)
+    base = default.cache()
+    assert base.count() > 0
+    assert split.exceptAll(base).count() == 0 and base.exceptAll(split).count() == 0
+    assert shuffled.exceptAll(base).count() == 0 and base.exceptAll(shuffled).count() == 0
+    big = base.groupBy("recommendation_id").count().where("count > 50").count()
+    assert big > 0
