@@ -104,21 +104,30 @@ def license_balance(inventory: DataFrame) -> DataFrame:
     )
 
 
-def _balances(prepared: DataFrame) -> DataFrame:
+def _balances(prepared: DataFrame, pool_cols: tuple[str, ...] = ()) -> DataFrame:
     available = available_qty()
     return prepared.select(
         "account_id", "license_name", "license_family", "tier_level",
         surplus_qty(available).alias("surplus"), deficit_qty(available).alias("deficit"),
+        *pool_cols,
     )
 
 
-def license_transfers(prepared: DataFrame) -> DataFrame:
+def license_transfers(prepared: DataFrame, pool_cols: tuple[str, ...] = ()) -> DataFrame:
     """All moves for validated, tier-enriched inventory, numbered from 1 (families by name).
 
-    The per-family move counts form a table of one row per family; numbering the families
-    there and adding each family's offset keeps the moves themselves distributed.
+    Each license family is one allocation pool. ``pool_cols`` (for example a tenant or
+    region column) splits families further into pools that never trade with each other,
+    which also lets one large family run as several tasks. The per-pool move counts form a
+    table of one row per pool; numbering the pools there and adding each pool's offset
+    keeps the moves themselves distributed.
     """
-    moves = greedy_allocation(_balances(prepared), "license_family")
+    balances = _balances(prepared, tuple(pool_cols))
+    if pool_cols:
+        balances = balances.withColumn("_pool", F.to_json(F.struct("license_family", *pool_cols)))
+    else:
+        balances = balances.withColumn("_pool", F.col("license_family"))
+    moves = greedy_allocation(balances, "_pool")
     moves = cut_lineage(moves)
     counts = moves.groupBy("pool").agg(F.count(F.lit(1)).alias("_moves"))
     offsets = counts.select(

@@ -2,6 +2,7 @@ import json
 import re
 
 import pandas as pd
+from pyspark.sql import functions as F
 import pytest
 
 from assetlens.plans import classification, transfers
@@ -292,3 +293,21 @@ def test_model_failures_route_to_review(spark, fresh_store):
         spark.createDataFrame(got).drop("batch_id", "status"), "m1"
     ).collect()
     assert all(r.destination == "REVIEW" for r in routed)
+
+
+def test_pools_never_trade_across(spark):
+    root = data_dir("sf0.01")
+    prepared = transfers._prepared(spark, root).withColumn(
+        "region", F.when(F.substring("account_id", -1, 1).isin("0", "1", "2", "3", "4"), "east").otherwise("west")
+    ).cache()
+    moves = transfers.license_transfers(prepared, pool_cols=("region",)).toPandas()
+    regions = {r.account_id: r.region for r in prepared.select("account_id", "region").distinct().collect()}
+    assert len(moves) > 0
+    assert all(regions[a] == regions[b] for a, b in zip(moves.from_account_id, moves.to_account_id))
+    assert list(moves.sort_values("move_seq").move_seq) == list(range(1, len(moves) + 1))
+    balances = transfers._balances(prepared, ("region",)).toPandas()
+    expected = []
+    for region in sorted(balances.region.unique()):
+        expected.extend(m[1:] for m in brute_force_transfers(balances[balances.region == region]))
+    got = sorted(tuple(r[1:]) for r in moves.sort_values("move_seq").itertuples(index=False))
+    assert got == sorted(expected)
