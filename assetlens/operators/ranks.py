@@ -15,6 +15,10 @@ the same numbers with bounded tasks:
 
 Rank = rows with a strictly smaller value / (n - 1), 0 when the key has one row; NULL sorts
 below every number, as in Spark's ascending order.
+
+``with_percent_ranks`` uses this counting for fleet-wide ranks and for keys holding more
+than ``HOT_KEY_ROWS`` rows; ordinary keys are ranked with a plain window, which is exact
+and cheaper when a key fits comfortably in one task.
 """
 
 from __future__ import annotations
@@ -24,6 +28,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from assetlens.session import cut_lineage
+
 
 def value_percent_ranks(
     df: DataFrame,
@@ -38,7 +44,10 @@ def value_percent_ranks(
         num_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(k) for k in keys] + [F.col(value_col).asc_nulls_first()]
     counts = df.groupBy(*keys, value_col).agg(F.count(F.lit(1)).alias("_cnt"))
-    ranged = counts.repartitionByRange(num_ranges, *order).withColumn("_range", F.spark_partition_id())
+    # The range of a value is the task it lands in after range partitioning; both branches
+    # below must see the same assignment, so it is checkpointed once (a recomputation
+    # would resample the boundaries and could place a value in another range).
+    ranged = cut_lineage(counts.repartitionByRange(num_ranges, *order).withColumn("_range", F.spark_partition_id()))
     within = Window.partitionBy(*keys, "_range").orderBy(F.col(value_col).asc_nulls_first())
     local = ranged.select(
         *keys,
@@ -81,31 +90,86 @@ class RankSpec:
         self.scale, self.digits = scale, digits
 
 
-def with_percent_ranks(df: DataFrame, specs: Sequence[RankSpec], num_ranges: int | None = None) -> DataFrame:
-    """Add several exact percent ranks to ``df``.
+# Rows of one partition key above which its ranks are computed by range-partitioned
+# counting instead of a window (a window puts the whole key in one task).
+HOT_KEY_ROWS = 1_000_000
 
-    Every rank table is computed from ``df`` itself (a projection to its key and value
-    columns, so the scan reads two columns), never from the output of an earlier rank
-    join; chaining them would make each branch recompute all earlier joins.
-    """
-    out = df
+
+def _scaled(rank, spec: RankSpec):
+    if spec.scale is not None:
+        rank = rank * F.lit(float(spec.scale))
+    if spec.digits is not None:
+        rank = F.round(rank, spec.digits)
+    return rank
+
+
+def _range_ranks(out: DataFrame, base: DataFrame, specs: Sequence[RankSpec], num_ranges: int | None) -> DataFrame:
+    """Join each spec's exact ranks, computed from ``base`` by range-partitioned counting, onto ``out``."""
     for i, spec in enumerate(specs):
         keys = spec.by
-        ranks = value_percent_ranks(df.select(*keys, spec.value_col), spec.value_col, keys, num_ranges)
-        rank = percent_rank_expr()
-        if spec.scale is not None:
-            rank = rank * F.lit(float(spec.scale))
-        if spec.digits is not None:
-            rank = F.round(rank, spec.digits)
+        ranks = value_percent_ranks(base.select(*keys, spec.value_col), spec.value_col, keys, num_ranges)
         tag = f"_r{i}_"
         ranks = ranks.select(
-            *[F.col(k).alias(f"{tag}{k}") for k in keys], F.col(spec.value_col).alias(f"{tag}v"), rank.alias(spec.out_col)
+            *[F.col(k).alias(f"{tag}{k}") for k in keys],
+            F.col(spec.value_col).alias(f"{tag}v"),
+            _scaled(percent_rank_expr(), spec).alias(spec.out_col),
         )
-        cond = [out[k] == ranks[f"{tag}{k}"] for k in keys] + [out[spec.value_col].eqNullSafe(ranks[f"{tag}v"])]
-        out = out.join(ranks, on=cond, how="inner").drop(*[f"{tag}{k}" for k in keys], f"{tag}v")
+        # Both sides are bound by alias: they derive from the same rows, and bare column
+        # references across such a self-join can resolve to the wrong side.
+        left, right = out.alias("_lhs"), ranks.alias("_rhs")
+        cond = [F.col(f"_lhs.{k}") == F.col(f"_rhs.{tag}{k}") for k in keys]
+        cond.append(F.col(f"_lhs.{spec.value_col}").eqNullSafe(F.col(f"_rhs.{tag}v")))
+        out = left.join(right, on=cond, how="inner").select("_lhs.*", F.col(f"_rhs.{spec.out_col}"))
     return out
 
 
+def _keyed_ranks(
+    df: DataFrame, specs: Sequence[RankSpec], keys: list[str], num_ranges: int | None, hot_rows: int
+) -> DataFrame:
+    """Ranks within ``keys``: a window for ordinary keys, range counting for very large ones.
+
+    The large keys come from a per-key count (at most all rows / ``hot_rows`` of them, so
+    the list is broadcast); every other key is ranked with ``percent_rank`` over a window,
+    one shuffle for all specs.
+    """
+    def windowed(rows: DataFrame) -> DataFrame:
+        for spec in specs:
+            window = Window.partitionBy(*keys).orderBy(F.col(spec.value_col).asc_nulls_first())
+            rows = rows.withColumn(spec.out_col, _scaled(F.percent_rank().over(window), spec))
+        return rows
+
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_key_rows"))
+    hot_keys = counts.where(F.col("_key_rows") > hot_rows).select(*keys)
+    if hot_keys.limit(1).count() == 0:
+        return windowed(df)
+    hot = F.broadcast(cut_lineage(hot_keys))
+    normal = windowed(df.join(hot, on=keys, how="left_anti"))
+    big = df.join(hot, on=keys, how="left_semi")
+    return normal.unionByName(_range_ranks(big, big, specs, num_ranges))
+
+
+def with_percent_ranks(
+    df: DataFrame,
+    specs: Sequence[RankSpec],
+    num_ranges: int | None = None,
+    hot_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """Add several exact percent ranks to ``df``.
+
+    Ranks within a key (all keyed specs sharing one key) use a window per key, except for
+    keys holding more than ``hot_rows`` rows, which use range-partitioned counting like
+    fleet-wide ranks do. Every fleet-wide rank table is computed from ``df`` itself (a
+    projection to the value column), never from the output of an earlier rank join.
+    """
+    keyed = [s for s in specs if s.by]
+    if keyed and all(s.by == keyed[0].by for s in keyed):
+        out = _keyed_ranks(df, keyed, list(keyed[0].by), num_ranges, hot_rows)
+        rest = [s for s in specs if not s.by]
+    else:
+        out, rest = df, list(specs)
+    return _range_ranks(out, df, rest, num_ranges)
+
+
 def with_percent_rank(
     df: DataFrame,
     value_col: str,

@@ -20,3 +20,21 @@ CASES = [
 def test_matches_reference_sql(spark, job, sql, scale):
     root = data_dir(scale)
     assert_same(job(spark, root), sql, root)
+
+
+def test_large_key_rank_path_agrees(spark):
+    from assetlens.operators.ranks import RankSpec, with_percent_ranks
+    from assetlens.plans.assets import load_assets
+
+    assets = load_assets(spark, data_dir("odd")).select("company_id", "serial_number", "estimated_energy_use_kwh", "carbon_usage_kg").cache()
+    specs = [
+        RankSpec("estimated_energy_use_kwh", "e", ["company_id"], scale=100.0, digits=2),
+        RankSpec("carbon_usage_kg", "c", ["company_id"]),
+        RankSpec("carbon_usage_kg", "g"),
+    ]
+    windowed = with_percent_ranks(assets, specs)
+    counted = with_percent_ranks(assets, specs, hot_rows=0)
+    mixed = with_percent_ranks(assets, specs, hot_rows=100)
+    assert windowed.count() == assets.count()
+    for other in (counted, mixed):
+        assert windowed.exceptAll(other).count() == 0 and other.exceptAll(windowed).count() == 0
