@@ -42,14 +42,6 @@ INVENTORY_COLUMNS = (
     "account_id", "license_name", "license_family", "tier_level",
     "purchased_qty", "used_qty", "transfer_qty", "substituted_qty", "updated_at",
 )
-CONFIG_COLUMNS = (
-    "license_name", "license_family", "tier_level", "tier_name", "confidence",
-    "reasoning", "is_active", "classified_by", "classified_at",
-)
-REVIEW_COLUMNS = (
-    "license_name", "suggested_family", "suggested_tier", "suggested_name", "confidence",
-    "reasoning", "review_status", "created_at",
-)
 
 SYSTEM_PROMPT = (
     "You classify software license names into a license family and a tier. Families: ISE, DNA, "

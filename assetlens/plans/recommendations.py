@@ -85,11 +85,6 @@ MAX_BROADCAST_REPLY_KEYS = 2_000_000
 HOT_RECOMMENDATION_ROWS = 1_000_000
 
 REPLY_KEY = ("company_id", "persona_code", "run_date")
-RECOMMENDATION_COLUMNS = (
-    "recommendation_id", "company_id", "persona_code", "computed_date", "item_pos", "title",
-    "recommendation_text", "action_label", "priority", "category", "metric_value", "metric_unit",
-    "metric_label", "filter_definition", "sort_metric_col", "status",
-)
 DRILLDOWN_COLUMNS = ("serial_number", "asset_name", "metric_value", "metric_col_name", "sort_rank")
 
 
@@ -417,7 +412,6 @@ def recommendation_llm_run(
 # ----------------------------------------------------------------------------------------
 # The daily run.
 
-SNAPSHOT_KEYS = ("company_id", "serial_number")
 CLUSTER_KEYS = {
     "risk_feature_snapshot": ("company_id", "serial_number"),
     "recommendations": ("company_id", "persona_code", "computed_date"),

@@ -35,10 +35,6 @@ MOVE_COLUMNS = (
     "move_seq", "from_account_id", "to_account_id", "source_license_name",
     "satisfies_license_name", "quantity", "is_cross_tier",
 )
-LOG_SCHEMA = (
-    "batch_id string, from_account_id string, to_account_id string, source_license_name string, "
-    "satisfies_license_name string, quantity int, is_cross_tier boolean, transferred_at timestamp"
-)
 
 
 def _with_key_counts(inventory: DataFrame) -> DataFrame:
