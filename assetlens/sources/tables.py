@@ -94,7 +94,7 @@ def upsert_table(
     if partition_by:
         touched = source.select(*partition_by).distinct()
         target = target.join(touched, on=list(partition_by), how="left_semi")
-    kept = target.join(source.select(*match_cols).distinct(), on=match_cols, how="left_anti")
+    kept = target.join(source.select(*match_cols).distinct(), on=match_cols, how="left_anti").select(*target.columns)
     merged = cut_lineage(kept.unionByName(source, allowMissingColumns=True))
     if partition_by:
         replace_partitions(merged, path, partition_by)
