@@ -11,11 +11,13 @@ from __future__ import annotations
 import base64
 import os
 import unicodedata
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import cache, cached_property
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,16 +26,20 @@ from assetlens.llm.frames import text_blocks
 from assetlens.sources.tables import read_table
 
 #: Pieces whose tokens one Python process remembers.
-CACHED_PIECES = 400_000
+CACHED_PIECES = 300_000
+#: Longer pieces are rare and merged anew each time.
+LONGEST_CACHED = 64
 
 # Classes of code points. A white-space character is "last" if a non-space follows it: it
 # doesn't belong to the white space before it. An apostrophe that begins 's, 't, 'm or 'd is
 # SHORT, one that begins 're, 've or 'll is LONG.
 LETTER, NUMBER, OTHER, SPACE, SPACE_LAST, WHITE, WHITE_LAST, SHORT, LONG = range(9)
 CLASSES = 9
+SYMBOLS = 2 * CLASSES
 # States: the kind of piece that the last character belongs to. After SPACE_LAST any word can
 # join; ONE_LEFT and TWO_LEFT wait for the letters of a contraction; ENDED follows them.
 IN_LETTERS, IN_NUMBERS, IN_OTHERS, IN_WHITE, JOINING, ONE_LEFT, TWO_LEFT, ENDED = range(8)
+STATES = 8
 
 
 def step(state: int, kind: int) -> tuple[int, bool]:
@@ -56,29 +62,33 @@ def step(state: int, kind: int) -> tuple[int, bool]:
     return own, state not in (own, JOINING)
 
 
-@cache
-def automaton() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Transition functions of all texts, numbered.
+@dataclass
+class Automaton:
+    """Tables over symbols: a class, or a class plus CLASSES where it begins a text."""
 
-    Returns the number of each class's function (the second half: of a class that begins a
-    text, whatever came before), the table that composes two numbers, the state that each
-    function leads to from the start state, and whether a class begins a piece in a state.
-    """
-    single = [tuple(step(s, k)[0] for s in range(8)) for k in range(CLASSES)]
-    single += [(step(ENDED, k)[0],) * 8 for k in range(CLASSES)]
-    known = {f: i for i, f in enumerate(dict.fromkeys([tuple(range(8)), *single]))}
-    waiting = list(known)
-    while waiting:
-        f = waiting.pop()
-        for g in single:
-            both = tuple(g[s] for s in f)
-            if both not in known:
-                known[both] = len(known)
-                waiting.append(both)
-    functions = list(known)
-    compose = np.array([[known.get(tuple(g[s] for s in f), 0) for g in functions] for f in functions], np.uint16)
-    begins = np.array([[step(s, k)[1] for k in range(CLASSES)] for s in range(8)])
-    return np.array([known[f] for f in single], np.uint16), compose, np.array([f[ENDED] for f in functions], np.uint8), begins
+    after: np.ndarray  # state * SYMBOLS + symbol: the next state
+    begins: np.ndarray  # state * SYMBOLS + symbol: does a piece begin?
+    extended: np.ndarray  # function * SYMBOLS + symbol: the function of one more character
+    leads: np.ndarray  # function, state: the state that the function leads to
+
+
+@cache
+def automaton() -> Automaton:
+    """The tables, with all functions that any text can have as a transition; 0 is the identity."""
+    states, symbols = range(STATES), range(SYMBOLS)
+    taken = [[step(s, x) if x < CLASSES else (step(ENDED, x - CLASSES)[0], True) for x in symbols] for s in states]
+    functions = {tuple(states): 0}
+    extended = []
+    waiting = list(functions)
+    for function in waiting:
+        for x in symbols:
+            longer = tuple(taken[s][x][0] for s in function)
+            if longer not in functions:
+                functions[longer] = len(functions)
+                waiting.append(longer)
+            extended.append(functions[longer])
+    after, begins = (np.array([[taken[s][x][k] for x in symbols] for s in states]).ravel() for k in (0, 1))
+    return Automaton(after, begins, np.array(extended), np.array(list(functions)))
 
 
 @cache
@@ -100,39 +110,39 @@ def classify(codes: np.ndarray, last: np.ndarray) -> np.ndarray:
     kinds = code_point_classes()[codes]
     white = (kinds == SPACE) | (kinds == WHITE)
     kinds[:-1][white[:-1] & ~white[1:] & ~last[:-1]] += 1
-    # The two characters after each one, 0 where the text has ended.
-    second = np.where(last, 0, np.append(codes[1:], 0))
-    third = np.where(last | np.append(last[1:], True), 0, np.append(codes[2:], [0, 0])[: len(codes)])
-    quote = codes == ord("'")
-    kinds[quote & np.isin(second, [ord(c) for c in "stmd"])] = SHORT
+    quotes = np.flatnonzero((codes == ord("'")) & ~last)
+    second = codes[quotes + 1]
+    kinds[quotes[np.isin(second, [ord(c) for c in "stmd"])]] = SHORT
+    quotes = quotes[~last[quotes + 1]]
+    second, third = codes[quotes + 1], codes[quotes + 2]
     for one, two in ("re", "ve", "ll"):
-        kinds[quote & (second == ord(one)) & (third == ord(two))] = LONG
+        kinds[quotes[(second == ord(one)) & (third == ord(two))]] = LONG
     return kinds
 
 
-def scan_states(functions: np.ndarray, width: int = 256) -> np.ndarray:
-    """The state before each character: an exclusive prefix scan over numbered functions.
+def scan_begins(symbols: np.ndarray, width: int = 256) -> np.ndarray:
+    """Whether a piece begins with each character: a prefix scan over transition functions.
 
-    The functions are laid out in rows of ``width``. Composing column by column gives each row's
-    function; a scan over those gives the function before each row, which a second walk over
-    the columns carries on.
+    The text is laid out in rows of ``width``. A walk over the columns composes the function of
+    every row at once, whatever state it begins in. Applied one after another, those functions
+    give each row's first state, from which a second walk over the columns sets out.
     """
-    _, compose, reached, _ = automaton()
-    rows = -(-len(functions) // width)
-    laid = np.zeros(rows * width, np.uint16)
-    laid[: len(functions)] = functions
-    laid = np.ascontiguousarray(laid.reshape(rows, width).T)
-    whole = laid[0]
-    for column in laid[1:]:
-        whole = compose[whole, column]
-    before = np.zeros(rows, np.uint16)
+    tables, rows = automaton(), -(-len(symbols) // width)
+    columns = np.zeros(rows * width, np.int64)
+    columns[: len(symbols)] = symbols
+    columns = np.ascontiguousarray(columns.reshape(rows, width).T)
+    functions = np.zeros(rows, np.int64)
+    for column in columns:
+        functions = tables.extended.take(functions * SYMBOLS + column)
+    states = np.full(rows, ENDED)
     for row in range(1, rows):
-        before[row] = compose[before[row - 1], whole[row - 1]]
-    states = np.empty((width, rows), np.uint8)
-    for i, column in enumerate(laid):
-        states[i] = reached[before]
-        before = compose[before, column]
-    return states.T.reshape(-1)[: len(functions)]
+        states[row] = tables.leads[functions[row - 1], states[row - 1]]
+    begins = np.empty((width, rows), bool)
+    for i, column in enumerate(columns):
+        at = states * SYMBOLS + column
+        begins[i] = tables.begins.take(at)
+        states = tables.after.take(at)
+    return begins.T.reshape(-1)[: len(symbols)]
 
 
 def piece_starts(texts: list[str]) -> np.ndarray:
@@ -145,10 +155,23 @@ def piece_starts(texts: list[str]) -> np.ndarray:
     last = np.zeros(len(codes), bool)
     last[past - 1] = True
     first = np.concatenate([[True], last[:-1]])
-    kinds = classify(codes, last)
-    single, _, _, begins = automaton()
-    states = scan_states(single[kinds + CLASSES * first])
-    return np.flatnonzero(begins[states, kinds] | first)
+    return np.flatnonzero(scan_begins(classify(codes, last) + CLASSES * first))
+
+
+class MergedPieces(dict):
+    """Token ids of pieces as packed 32-bit numbers, merged on first use and then remembered."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        # The library's own split takes a piece whole, so it only merges byte pairs.
+        self.merge = tiktoken.Encoding("pieces", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = np.array(self.merge(piece), np.int32).tobytes()
+        if len(piece) <= LONGEST_CACHED:
+            if len(self) >= CACHED_PIECES:
+                self.clear()
+            self[piece] = ids
+        return ids
 
 
 class Vocabulary:
@@ -163,56 +186,26 @@ class Vocabulary:
     def __reduce__(self):
         return Vocabulary, (self.ranks,)
 
-    @cached_property
-    def tokens(self) -> dict[int, bytes]:
-        return {rank: token for token, rank in self.ranks.items()}
-
     @cached_property
     def token_sizes(self) -> np.ndarray:
-        sizes = np.zeros(max(self.tokens, default=0) + 1, np.int32)
-        sizes[list(self.tokens)] = [len(t) for t in self.tokens.values()]
+        sizes = np.zeros(max(self.ranks.values()) + 1, np.int64)
+        sizes[list(self.ranks.values())] = [len(t) for t in self.ranks]
         return sizes
 
     @cached_property
-    def merge(self) -> Callable[[str], list[int]]:
-        """Merge the byte pairs of one piece, lowest rank first. The library's own split takes all."""
-        whole = tiktoken.Encoding("pieces", pat_str=r"(?s:.+)", mergeable_ranks=self.ranks, special_tokens={})
-        return whole.encode_ordinary
-
-    @cached_property
-    def merged(self) -> dict[str, list[int]]:
-        return {}
-
-    def encode_pieces(self, text: str, bounds: list[int]) -> list[int]:
-        """Token ids of the pieces of ``text`` between neighbouring ``bounds``."""
-        ids: list[int] = []
-        merged, first = self.merged, 0
-        for past in bounds:
-            piece = text[first:past]
-            first = past
-            found = merged.get(piece)
-            if found is None:
-                found = self.merge(piece)
-                if len(piece) <= 64:
-                    if len(merged) >= CACHED_PIECES:
-                        merged.clear()
-                    merged[piece] = found
-            ids += found
-        return ids
+    def merged(self) -> MergedPieces:
+        return MergedPieces(self.ranks)
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Token ids of each text."""
+        merged = self.merged
         for block in text_blocks(texts):
             part = texts[block]
             starts, past = piece_starts(part), np.cumsum([len(t) for t in part])
             cuts = np.searchsorted(starts, np.concatenate([[0], past]))
             for i, text in enumerate(part):
-                begin = past[i] - len(text)
-                bounds = (starts[cuts[i] + 1 : cuts[i + 1]] - begin).tolist()
-                yield np.array(self.encode_pieces(text, [*bounds, len(text)]) if text else [], np.int32)
-
-    def decode(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+                bounds = [*(starts[cuts[i] : cuts[i + 1]] - (past[i] - len(text))).tolist(), len(text)]
+                yield np.frombuffer(b"".join([merged[text[a:b]] for a, b in pairwise(bounds)]), np.int32)
 
 
 def read_vocabulary(path: str) -> Vocabulary:
@@ -228,24 +221,26 @@ def with_tokens(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text",
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    @F.pandas_udf("ids array<int>, offsets array<int>")
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        ids = list(shared.value.encode([t or "" for t in texts]))
-        sizes = [shared.value.token_sizes[i] for i in ids]
-        return pd.DataFrame({"ids": ids, "offsets": [np.cumsum(s, dtype=np.int32) - s for s in sizes]})
+    @F.arrow_udf("ids array<int>, offsets array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
+        found = list(shared.value.encode([t or "" for t in texts.to_pylist()]))
+        bounds = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
+        ids = np.concatenate([*found, np.empty(0, np.int32)])
+        past = np.cumsum([0, *(shared.value.token_sizes[i].sum() for i in found)])[:-1]
+        sizes = shared.value.token_sizes[ids]
+        offsets = np.cumsum(sizes) - sizes - np.repeat(past, [len(i) for i in found])
+        lists = [pa.ListArray.from_arrays(bounds, pa.array(x, pa.int32())) for x in (ids, offsets)]
+        return pa.StructArray.from_arrays(lists, names=["ids", "offsets"])
 
     return docs.withColumn(into, encode(F.col(text)))
 
 
-def decoded(vocabulary: Vocabulary, ids: Column, spark: SparkSession) -> Column:
+def decoded(vocabulary: Vocabulary, ids: Column) -> Column:
     """The bytes that a column of token ids stands for; null for null."""
-    shared = spark.sparkContext.broadcast(vocabulary)
-
-    @F.pandas_udf("binary")
-    def decode(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda x: None if x is None else shared.value.decode(x.tolist()))
-
-    return decode(ids)
+    tokens = {rank: token.hex() for token, rank in vocabulary.ranks.items()}
+    # One constant, which the optimizer turns into an array once.
+    table = F.split(F.lit(" ".join(tokens.get(i, "") for i in range(max(tokens) + 1))), " ")
+    return F.unhex(F.array_join(F.transform(ids, lambda i: F.get(table, i)), ""))
 
 
 def query_byte_bpe(spark: SparkSession, folder: str, rank_file: str | None = None) -> DataFrame:
@@ -260,7 +255,7 @@ def query_byte_bpe(spark: SparkSession, folder: str, rank_file: str | None = Non
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decoded(vocabulary, ids, spark), 256).alias("decoded_sha256"),
+        F.sha2(decoded(vocabulary, ids), 256).alias("decoded_sha256"),
     )
 
 

@@ -54,7 +54,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
         F.size(ids).cast("long").alias("n_tokens"),
         ids.alias("token_ids"),
         F.col(tokens)["offsets"].alias("token_offsets"),
-        (byte_bpe.decoded(vocabulary, ids, spark) == F.coalesce("text", F.lit("")).cast("binary")).alias("decodes"),
+        (byte_bpe.decoded(vocabulary, ids) == F.coalesce("text", F.lit("")).cast("binary")).alias("decodes"),
     )
 
 
