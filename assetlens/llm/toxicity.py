@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from zlib import crc32
 
 import numpy as np
@@ -29,9 +30,13 @@ MOST_TERMS = 2_000
 LEAST_CONTEXTS = 3
 #: ... and must be this many times as frequent in toxic texts as in clean ones.
 LEAST_ODDS = 8.0
-#: Letters of a word beginning.
-STEM_LETTERS = 4
+#: Letters of the word beginnings that count as terms, so that unseen endings are recognised.
+STEM_LETTERS = (3, 5, 7)
+#: Words whose terms one Python process remembers.
+CACHED_WORDS = 200_000
 LEXICON_VOTERS = 12
+#: Weight in training of a feature alone, against that of a text.
+ALONE = 0.1
 TOXIC_FROM = 0.7
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -39,9 +44,9 @@ WORD = re.compile(r"[^\W\d_]+")
 PATTERNS = [re.compile(p) for p in (r"\b[A-Z]{4,}(?:\W+[A-Z]{4,}){2}", r"[!?]{3,}", r"(?i)\byou (?:are|re)\b", r"\A.{0,80}\Z")]
 
 
-def terms_of(words: list[str]) -> list[str]:
-    """The words, and their beginnings marked with a hyphen."""
-    return words + [w[:STEM_LETTERS] + "-" for w in words if len(w) > STEM_LETTERS]
+def terms_of(word: str) -> list[str]:
+    """The word, and its beginnings marked with a hyphen."""
+    return [word, *(f"{word[:n]}-" for n in STEM_LETTERS if len(word) > n)]
 
 
 def count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -53,7 +58,7 @@ def count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             around = ["", *words, ""]
             first = {}
             for i, word in enumerate(words):
-                for term in terms_of([word]):
+                for term in terms_of(word):
                     first.setdefault(term, i)
             terms += first
             toxic += [label] * len(first)
@@ -61,21 +66,41 @@ def count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"term": terms, "toxic": toxic, "context": contexts})
 
 
+class WordFeatures(dict):
+    """Feature numbers of each word's terms, looked up on first use and then remembered."""
+
+    def __init__(self, terms: dict[str, int]):
+        self.terms = terms
+
+    def __missing__(self, word: str) -> list[int]:
+        found = [self.terms[t] for t in terms_of(word) if t in self.terms]
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        self[word] = found
+        return found
+
+
 @dataclass
 class Voters:
     """Lexicon terms with their feature numbers, dealt out over lexicon voters."""
 
     terms: dict[str, int]
 
+    def __reduce__(self):
+        return Voters, (self.terms,)
+
     @property
     def size(self) -> int:
         return len(self.terms) + len(PATTERNS)
 
+    @cached_property
+    def of_word(self) -> WordFeatures:
+        return WordFeatures(self.terms)
+
     def features(self, text: str | None) -> list[int]:
         """Numbers of the terms and patterns found in a text."""
-        text = text or ""
-        words = set(WORD.findall(text.lower()))
-        found = {self.terms[t] for t in terms_of(list(words)) if t in self.terms}
+        text, of_word = text or "", self.of_word
+        found = {i for word in WORD.findall(text.lower()) for i in of_word[word]}
         return sorted(found) + [len(self.terms) + i for i, p in enumerate(PATTERNS) if p.search(text)]
 
     def votes(self, features: list[np.ndarray]) -> np.ndarray:
@@ -93,7 +118,8 @@ def label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 20) -> np.n
 
     The given labels are one more voter. Expectation-maximisation estimates how often each
     voter fires on toxic and on clean texts. Voters whose errors go together are correlated:
-    each one's evidence is divided by the number of voters that it stands for.
+    each one's evidence is divided by the number of voters that it stands for. The labels are
+    independent of them.
     """
     votes = np.column_stack([votes, labels])
     posterior = np.clip(labels.astype(float), 0.05, 0.95)
@@ -104,13 +130,16 @@ def label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 20) -> np.n
         errors = votes - np.outer(posterior, on_toxic) - np.outer(1 - posterior, on_clean)
         spread = np.sqrt((errors**2).sum(axis=0)) + 1e-9
         stands_for = np.maximum((errors.T @ errors) / np.outer(spread, spread), 0).sum(axis=1)
+        stands_for[-1] = 1
         fired, silent = np.log(on_toxic / on_clean), np.log((1 - on_toxic) / (1 - on_clean))
         evidence = (votes * fired + (1 - votes) * silent) / np.maximum(1, stands_for)
         posterior = 1 / (1 + np.exp(-np.clip(np.log(prior / (1 - prior)) + evidence.sum(axis=1), -30, 30)))
     return posterior
 
 
-def train_linear(features: list[np.ndarray], posterior: np.ndarray, size: int, rounds: int = 300, decay: float = 1e-5) -> tuple[np.ndarray, float]:
+def train_linear(
+    features: list[np.ndarray], posterior: np.ndarray, importance: np.ndarray, size: int, rounds: int = 300, decay: float = 1e-4
+) -> tuple[np.ndarray, float]:
     """Logistic regression on probabilistic labels, by gradient steps scaled per weight."""
     rows = np.repeat(np.arange(len(features)), [len(f) for f in features])
     columns = np.concatenate([*features, np.empty(0, np.int64)]).astype(np.int64)
@@ -118,7 +147,7 @@ def train_linear(features: list[np.ndarray], posterior: np.ndarray, size: int, r
     squares, square = np.full(size, 1e-8), 1e-8
     for _ in range(rounds):
         scores = np.bincount(rows, weights[columns], len(features)) + bias
-        error = (1 / (1 + np.exp(-np.clip(scores, -30, 30))) - posterior) / len(features)
+        error = (1 / (1 + np.exp(-np.clip(scores, -30, 30))) - posterior) * importance / importance.sum()
         slopes, slope = np.bincount(columns, error[rows], size) + decay * weights, error.sum()
         squares, square = squares + slopes**2, square + slope**2
         weights -= 0.5 * slopes / np.sqrt(squares)
@@ -175,7 +204,11 @@ def train_toxicity(
     if not features:
         return ToxicityModel(voters, np.zeros(voters.size), 0.0)
     posterior = label_model(voters.votes(features), seen["toxic"].to_numpy())
-    return ToxicityModel(voters, *train_linear(features, posterior, voters.size))
+    # Every feature is learned alone as well: in texts with many, no single one would need weight.
+    alone = np.concatenate(features)[:, None]
+    repeated = np.repeat(posterior, [len(f) for f in features])
+    importance = np.repeat([1.0, ALONE], [len(features), len(alone)])
+    return ToxicityModel(voters, *train_linear([*features, *alone], np.concatenate([posterior, repeated]), importance, voters.size))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, *, text: str = "text", into: str = "toxicity") -> DataFrame:
