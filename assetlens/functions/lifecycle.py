@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from assetlens.functions.numbers import number
+
 # Risk band upper bounds in days (inclusive), from most to least urgent.
 BAND_BOUNDS = (("CRITICAL", 30), ("HIGH", 90), ("MEDIUM", 180), ("LOW", 365))
 
@@ -20,7 +22,7 @@ URGENCY_BOUNDS = (
 
 def days_as_double(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
-    return F.trim(c).try_cast("double")
+    return number(c)
 
 
 def days_as_int(col: Column | str) -> Column:

@@ -29,16 +29,23 @@ def json_array_items(text: Column, unwrap_object: bool = False) -> Column:
     clean = strip_fences(text)
     array_json = F.when(clean.startswith("[") & clean.endswith("]"), clean)
     if unwrap_object:
-        members = F.map_entries(F.from_json(clean, "map<string,string>"))
-        first_array = F.filter(members, lambda e: F.regexp_replace(e["value"], r"^\s+", "").startswith("["))[0]["value"]
+        members = F.map_entries(F.from_json(clean, "map<string,variant>"))
+        is_array = lambda e: F.schema_of_variant(e["value"]).startswith("ARRAY")
+        first_array = F.to_json(F.filter(members, is_array)[0]["value"])
         array_json = F.when(clean.startswith("{") & clean.endswith("}"), first_array).otherwise(array_json)
     parsed = F.try_parse_json(array_json)
-    return F.transform(F.try_variant_get(parsed, "$", "array<variant>"), lambda v: F.to_json(v))
+    items = F.transform(F.try_variant_get(parsed, "$", "array<variant>"), lambda v: F.to_json(v))
+    # Variants refuse objects that repeat a key. Such an array still counts if it is whole: a
+    # member written after it can be read.
+    whole = F.get_json_object(F.concat(F.lit('{"items":'), array_json, F.lit(',"end":1}')), "$.end") == "1"
+    return F.coalesce(items, F.when(whole, F.from_json(array_json, "array<string>")))
 
 
 def json_field(item: Column, field: str, kind: str = "string") -> Column:
     """One top-level field of a JSON object text, converted to ``kind`` (NULL if absent or unconvertible)."""
-    return F.try_variant_get(F.try_parse_json(item), f"$.{field}", kind)
+    # The second reading serves objects that repeat a key.
+    repeated = F.when(F.try_parse_json(item).isNull(), F.get_json_object(item, f"$.{field}").try_cast(kind))
+    return F.coalesce(F.try_variant_get(F.try_parse_json(item), f"$.{field}", kind), repeated)
 
 
 def json_keys(item: Column) -> Column:

@@ -168,29 +168,3 @@ def with_percent_ranks(
     else:
         out, rest = df, list(specs)
     return _range_ranks(out, df, rest, num_ranges)
-
-
-def with_percent_rank(
-    df: DataFrame,
-    value_col: str,
-    out_col: str,
-    by: Sequence[str] = (),
-    scale: float | None = None,
-    digits: int | None = None,
-    num_ranges: int | None = None,
-) -> DataFrame:
-    """Add ``out_col``: exact percent rank of ``value_col`` within ``by`` (whole table if empty).
-
-    ``scale`` multiplies the 0-1 rank (100 gives a 0-100 scale) and ``digits`` rounds half up.
-    """
-    keys = list(by)
-    ranks = value_percent_ranks(df, value_col, keys, num_ranges)
-    rank = percent_rank_expr()
-    if scale is not None:
-        rank = rank * F.lit(float(scale))
-    if digits is not None:
-        rank = F.round(rank, digits)
-    ranks = ranks.select(*[F.col(k).alias(f"_rk_{k}") for k in keys], F.col(value_col).alias("_rk_v"), rank.alias(out_col))
-    cond = [df[k] == ranks[f"_rk_{k}"] for k in keys] + [df[value_col].eqNullSafe(ranks["_rk_v"])]
-    joined = df.join(ranks, on=cond, how="inner")
-    return joined.drop(*[f"_rk_{k}" for k in keys], "_rk_v")

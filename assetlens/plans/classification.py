@@ -109,7 +109,7 @@ def license_name_batches(names: DataFrame, batch_size: int = BATCH_SIZE, names_p
     Names are spread over hash shards of about ``names_per_shard`` names, numbered within
     their shard and cut every ``batch_size``; so no task ever holds more than one shard
     and every batch except a shard's last is full. ``names_json`` is the batch's names as
-    a JSON array, sorted.
+    a JSON array, sorted; ``batch_id`` is a hash of it, so equal ids always mean equal names.
     """
     distinct = names.select("license_name").where(F.col("license_name").isNotNull()).distinct()
     total = distinct.count()
@@ -117,13 +117,9 @@ def license_name_batches(names: DataFrame, batch_size: int = BATCH_SIZE, names_p
     sharded = distinct.withColumn("_shard", F.pmod(F.xxhash64("license_name"), F.lit(shards)))
     in_shard = Window.partitionBy("_shard").orderBy("license_name")
     numbered = sharded.withColumn("_batch", F.floor((F.row_number().over(in_shard) - 1) / F.lit(batch_size)))
-    batch_id = F.format_string("b%05d-%06d", F.col("_shard"), F.col("_batch").cast("long"))
     in_batch = Window.partitionBy("_shard", "_batch")
-    return numbered.select(
-        "license_name",
-        batch_id.alias("batch_id"),
-        F.to_json(F.array_sort(F.collect_list("license_name").over(in_batch))).alias("names_json"),
-    )
+    listed = numbered.withColumn("names_json", F.to_json(F.array_sort(F.collect_list("license_name").over(in_batch))))
+    return listed.select("license_name", F.substring(F.sha2("names_json", 256), 1, 24).alias("batch_id"), "names_json")
 
 
 def classification_prompts(batches: DataFrame) -> DataFrame:
@@ -147,6 +143,7 @@ def classify_with_model(
     complete: Callable[[str, str], Completion | str],
     store: str,
     attempts: int = 3,
+    backoff_seconds: float = 4.0,
 ) -> DataFrame:
     """Ask a model to classify ``names`` in batches of 50 and store its replies once.
 
@@ -170,7 +167,7 @@ def classify_with_model(
             return False
         return isinstance(root, list) or (isinstance(root, dict) and any(isinstance(v, list) for v in root.values()))
 
-    answers = cut_lineage(answer_prompts(todo, complete, attempts=attempts, is_valid=usable))
+    answers = cut_lineage(answer_prompts(todo, complete, attempts=attempts, backoff_seconds=backoff_seconds, is_valid=usable))
     requested = batches.groupBy("batch_id").agg(F.array_sort(F.collect_list("license_name")).alias("requested_names"))
     rows = todo.select("batch_id", "prompt_hash").join(answers, "prompt_hash").join(requested, "batch_id").select(
         "batch_id", "requested_names", "attempt", "reply_text", "error_message", "received_at", "prompt_hash"

@@ -16,12 +16,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from assetlens.functions.lifecycle import days_as_double, expired_flag, within_flag
+from assetlens.functions.lifecycle import days_as_double, expired_flag, urgency_bucket, within_flag
 from assetlens.operators.bottom_n import bottom_n_distinct
 from assetlens.operators.inference import Completion, answer_prompts
 from assetlens.operators.ranks import RankSpec, with_percent_ranks
 from assetlens.plans.assets import SCORE_COLUMNS, normalize_columns, REQUIRED_COLUMNS
-from assetlens.session import cut_lineage, table_path
+from assetlens.session import cut_lineage, run_store, table_path
 from assetlens.sources.tables import overwrite_table, read_table
 
 # Health dimension name and the feed column holding its days.
@@ -349,6 +349,12 @@ def bucket_worklist(linked: DataFrame, codes: tuple[str, ...] = WORKLIST_BUCKETS
     )
 
 
+def urgency_buckets(assets: DataFrame) -> DataFrame:
+    """How urgent each asset's four lifecycle dates are, as one label each."""
+    labels = [urgency_bucket(f"{dim}_days").alias(f"{dim}_urgency") for dim, _ in HEALTH_DIMENSIONS]
+    return assets.select("company_id", "serial_number", *labels)
+
+
 def run_asset_health(
     spark: SparkSession,
     root: str,
@@ -465,7 +471,11 @@ def query_bucket_worklist(spark: SparkSession, root: str) -> DataFrame:
 
 
 def query_asset_health_run(spark: SparkSession, root: str) -> DataFrame:
-    return run_asset_health(spark, root)
+    return run_asset_health(spark, root, store=run_store(spark, "asset-health"))
+
+
+def query_urgency_buckets(spark: SparkSession, root: str) -> DataFrame:
+    return urgency_buckets(load_health_assets(spark, root))
 
 
 # ----------------------------------------------------------------------------------------

@@ -16,13 +16,16 @@ task.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from assetlens.functions.replies import json_array_items, json_keys
+from assetlens.functions.numbers import number
+from assetlens.functions.replies import FENCE_PATTERN, json_array_items, json_keys
 from assetlens.functions.rules import (
     condition_slots,
     filter_matches,
@@ -45,12 +48,12 @@ from assetlens.plans.intelligence import (
 from assetlens.session import cut_lineage, run_store, table_path
 from assetlens.sources.tables import (
     append_table,
-    overwrite_table,
+    read_single_csv,
     read_stored,
     read_table,
+    replace_groups,
     replace_partitions,
     rewrite_clustered,
-    upsert_table,
     write_single_csv,
 )
 
@@ -159,15 +162,18 @@ def recommendation_validate(responses: DataFrame) -> DataFrame:
     """
     items = responses.where("parse_ok AND item_json IS NOT NULL")
     parsed = items.select(
-        *REPLY_KEY, "item_pos", F.try_parse_json("item_json").alias("_v"), json_keys(F.col("item_json")).alias("_keys")
+        *REPLY_KEY, "item_pos", "item_json", F.try_parse_json("item_json").alias("_v"), json_keys(F.col("item_json")).alias("_keys")
     )
 
     def text(field: str) -> F.Column:
-        return F.try_variant_get("_v", f"$.{field}", "string")
+        # The second reading serves items that repeat a key.
+        return F.coalesce(
+            F.try_variant_get("_v", f"$.{field}", "string"), F.when(F.col("_v").isNull(), F.get_json_object("item_json", f"$.{field}"))
+        )
 
     metric_text = text("metric_value")
     metric_blank = metric_text.isNull() | (F.regexp_replace(metric_text, r"^\s+|\s+$", "") == "")
-    metric_number = metric_text.try_cast("double")
+    metric_number = number(metric_text)
     has_keys = F.size(F.array_except(F.array(*[F.lit(k) for k in REQUIRED_KEYS]), F.col("_keys"))) == 0
     kept = parsed.where(F.col("_keys").isNotNull() & has_keys & (metric_blank | metric_number.isNotNull()))
 
@@ -177,7 +183,10 @@ def recommendation_validate(responses: DataFrame) -> DataFrame:
     sort_col = None
     for cat, column in CATEGORY_SORT_COLUMNS:
         sort_col = F.when(category == cat, F.lit(column)) if sort_col is None else sort_col.when(category == cat, F.lit(column))
-    definition = F.try_variant_get("_v", "$.filter_definition", "variant")
+    definition = F.coalesce(
+        F.try_variant_get("_v", "$.filter_definition", "variant"),
+        F.when(F.col("_v").isNull(), F.try_parse_json(text("filter_definition"))),
+    )
     definition_json = F.when(
         F.schema_of_variant(definition) == "STRING",
         F.coalesce(F.to_json(F.try_parse_json(F.try_variant_get(definition, "$", "string"))), F.try_variant_get(definition, "$", "string")),
@@ -231,11 +240,14 @@ def drilldown_ranks(linked: DataFrame, hot_rows: int = HOT_RECOMMENDATION_ROWS)
     which is at most (all rows / ``hot_rows``) ids and is broadcast.
     """
     counts = linked.groupBy("recommendation_id").agg(F.count(F.lit(1)).alias("_rows"))
-    hot = F.broadcast(counts.where(F.col("_rows") > hot_rows).select("recommendation_id"))
-    normal = linked.join(hot, "recommendation_id", "left_anti")
     in_rec = Window.partitionBy("recommendation_id").orderBy(
         F.col("metric_value").asc_nulls_last(), "serial_number", F.col("asset_name").asc_nulls_first()
     )
+    hot_ids = counts.where(F.col("_rows") > hot_rows).select("recommendation_id")
+    if not hot_ids.limit(1).count():
+        return linked.withColumn("sort_rank", (F.row_number().over(in_rec) - 1).cast("int"))
+    hot = F.broadcast(hot_ids)
+    normal = linked.join(hot, "recommendation_id", "left_anti")
     ranked = normal.withColumn("sort_rank", (F.row_number().over(in_rec) - 1).cast("int"))
     big = linked.join(hot, "recommendation_id", "left_semi")
     order = [F.struct(F.col("metric_value").isNull().alias("n"), F.col("metric_value").alias("v")), F.col("serial_number")]
@@ -245,16 +257,8 @@ def drilldown_ranks(linked: DataFrame, hot_rows: int = HOT_RECOMMENDATION_ROWS)
     return ranked.unionByName(big_ranked)
 
 
-def recommendation_assets(
-    recommendations: DataFrame, snapshot: DataFrame, hot_rows: int = None
-) -> DataFrame:
-    """Every recommendation linked to the assets its filter selects, ranked for drill-down.
-
-    ``snapshot`` holds risk feature rows of the recommendations' dates (``computed_date``)
-    or undated rows, which then serve every date. ``sort_rank`` is the 0-based position by
-    the sort metric ascending, NULLs last, then serial number; exact ties get consecutive
-    ranks.
-    """
+def matching_assets(recommendations: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Every recommendation joined to the assets its filter selects, not ranked yet."""
     assets = snapshot.select(
         "company_id", "serial_number", "asset_name",
         *[c for c in snapshot.columns if c.endswith(("_days_remaining", "_risk_band", "_flag")) or c in ("estimated_energy_use_kwh", "carbon_usage_kg")],
@@ -279,7 +283,7 @@ def recommendation_assets(
     if "computed_date" in snapshot.columns:
         on.append(assets["computed_date"] == recs["_date"])
     on.append(slots_match(slots, assets.columns))
-    linked = assets.join(recs, on=on, how="inner").select(
+    return assets.join(recs, on=on, how="inner").select(
         "recommendation_id",
         "company_id",
         "persona_code",
@@ -289,6 +293,19 @@ def recommendation_assets(
         F.col("sort_metric_col").alias("metric_col_name"),
         F.col("_date").alias("snapshot_date"),
     )
+
+
+def recommendation_assets(
+    recommendations: DataFrame, snapshot: DataFrame, hot_rows: int | None = None
+) -> DataFrame:
+    """Every recommendation linked to the assets its filter selects, ranked for drill-down.
+
+    ``snapshot`` holds risk feature rows of the recommendations' dates (``computed_date``)
+    or undated rows, which then serve every date. ``sort_rank`` is the 0-based position by
+    the sort metric ascending, NULLs last, then serial number; exact ties get consecutive
+    ranks.
+    """
+    linked = matching_assets(recommendations, snapshot)
     ranked = drilldown_ranks(cut_lineage(linked), HOT_RECOMMENDATION_ROWS if hot_rows is None else hot_rows)
     return ranked.select(
         F.sha2(F.concat_ws("#", "recommendation_id", F.col("sort_rank").cast("string")), 256).alias("rec_asset_id"),
@@ -348,9 +365,8 @@ def drilldown_csv_export(linked: DataFrame, recommendation_id: str, path: str) -
     """Write one CSV (header and one line per matched asset, rank order) and return its rows."""
     rows = linked.where(F.col("recommendation_id") == recommendation_id).select(*DRILLDOWN_COLUMNS)
     write_single_csv(rows, path, ["sort_rank"])
-    spark = linked.sparkSession
     schema = "serial_number string, asset_name string, metric_value double, metric_col_name string, sort_rank int"
-    return spark.read.option("header", "true").schema(schema).csv(path)
+    return read_single_csv(linked.sparkSession, path, schema)
 
 
 def llm_audit_log(replies: DataFrame, failures_only: bool = False, parsed: DataFrame | None = None) -> DataFrame:
@@ -373,12 +389,22 @@ def llm_audit_log(replies: DataFrame, failures_only: bool = False, parsed: DataF
         F.when(failed_call, F.lit(0)).otherwise(F.col("tokens_output")).cast("int").alias("tokens_output"),
         F.when(failed_call, F.lit(0)).otherwise(F.col("latency_ms")).cast("int").alias("latency_ms"),
         "model_version",
+        # Replies that this library asked for come with their prompts.
+        *(c for c in ("system_prompt", "user_prompt") if c in latest.columns),
     )
     if failures_only:
         out = out.where(~F.col("parsed_successfully"))
     return out
 
 
+def is_json_array(reply: str) -> bool:
+    """Whether a model reply, without code fences, is one JSON array."""
+    try:
+        return isinstance(json.loads(re.sub(FENCE_PATTERN, "", reply).strip()), list)
+    except ValueError:
+        return False
+
+
 def recommendation_llm_run(
     spark: SparkSession,
     assets: DataFrame,
@@ -386,12 +412,14 @@ def recommendation_llm_run(
     complete: Callable[[str, str], Completion | str] | None = None,
     run_date=DEFAULT_RUN_DATE,
     attempts: int = 3,
+    backoff_seconds: float = 4.0,
 ) -> DataFrame:
     """Ask the model for every company and persona prompt not yet answered, store replies once.
 
     Prompts come from the day's company metrics; replies are appended to
     ``recommendation_replies`` under ``store`` keyed by prompt hash, so a rerun asks only
-    for prompts without a stored successful reply. Without ``complete`` every call fails
+    for prompts without a stored usable reply. A reply that is no JSON array is not usable
+    and counts as a failed attempt. Without ``complete`` every call fails
     and is stored as such (the run records that no model was configured). Returns the
     stored replies of this run date.
     """
@@ -403,8 +431,12 @@ def recommendation_llm_run(
     def no_model(system_prompt: str, user_prompt: str) -> str:
         raise RuntimeError("no completion function configured")
 
-    answers = cut_lineage(answer_prompts(todo, complete or no_model, attempts=attempts, is_valid=None))
-    stored = todo.select("prompt_hash", "company_id", "persona_code", "run_date").join(answers, "prompt_hash", "inner")
+    pause = backoff_seconds if complete else 0.0
+    answers = cut_lineage(
+        answer_prompts(todo, complete or no_model, attempts=attempts, backoff_seconds=pause, is_valid=is_json_array)
+    )
+    asked = ["prompt_hash", "company_id", "persona_code", "run_date", "system_prompt", "user_prompt"]
+    stored = todo.select(*asked).join(answers, "prompt_hash", "inner")
     append_table(stored, path)
     return spark.read.parquet(path).where(F.col("run_date") == _date(run_date))
 
@@ -412,11 +444,12 @@ def recommendation_llm_run(
 # ----------------------------------------------------------------------------------------
 # The daily run.
 
-CLUSTER_KEYS = {
-    "risk_feature_snapshot": ("company_id", "serial_number"),
-    "recommendations": ("company_id", "persona_code", "computed_date"),
-    "recommendation_assets": ("recommendation_id", "sort_rank"),
-    "llm_audit_log": ("company_id", "persona_code", "run_date"),
+# Stored tables: the date they are partitioned by, and the keys they are looked up by.
+STORED_TABLES = {
+    "risk_feature_snapshot": ("computed_date", ("company_id", "serial_number")),
+    "recommendations": ("computed_date", ("company_id", "persona_code")),
+    "recommendation_assets": ("snapshot_date", ("recommendation_id", "sort_rank")),
+    "llm_audit_log": ("run_date", ("company_id", "persona_code")),
 }
 
 
@@ -431,11 +464,12 @@ def run_asset_intelligence(
 ) -> DataFrame:
     """Daily run; returns ``(metric, value)`` rows of assets, companies, recommendations, drill-down rows.
 
-    Writes under ``store``: the dated risk snapshot (only ``run_date``'s partition is
-    replaced), company metrics (upsert on company and date), one audit row per model call,
-    recommendations (a rerun replaces that company, persona and date), their matching
-    assets (partition of ``run_date`` replaced) and the expiry of older recommendations of
-    the filtered companies. A dry run reads no replies and writes nothing.
+    Writes under ``store``, partitioned by date: the risk snapshot and company metrics (a
+    rerun replaces that date's rows, or with a filter that company's rows of the date), and
+    one audit row per model call, recommendations and their matching assets (a rerun replaces
+    what it stored for that company, persona and date, also where it yields nothing now).
+    Older active recommendations of the run's companies expire. A dry run reads no replies
+    and writes nothing.
     """
     assets, _ = ingest_assets(raw_assets, company_filter)
     assets = cut_lineage(assets)
@@ -443,31 +477,62 @@ def run_asset_intelligence(
     if dry_run or replies is None:
         return _metrics(spark, counts["a"], counts["c"], 0, 0)
 
-    snapshot = risk_feature_snapshot(assets, run_date, keep_all_columns=True)
-    snap_path = table_path(spark, "risk_feature_snapshot", store)
-    replace_partitions(snapshot, snap_path, ["computed_date"])
-    snapshot = spark.read.parquet(snap_path).where(F.col("computed_date") == _date(run_date))
-    upsert_table(company_metrics(snapshot), table_path(spark, "company_metrics", store), ["company_id", "computed_date"])
+    snapshot = cut_lineage(risk_feature_snapshot(assets, run_date, keep_all_columns=True))
+    scope = spark.range(1).select(_date(run_date).alias("computed_date"))
+    if company_filter is not None:
+        scope = scope.withColumn("company_id", F.lit(company_filter))
+    for name, rows in (("risk_feature_snapshot", snapshot), ("company_metrics", company_metrics(snapshot))):
+        replace_groups(rows, table_path(spark, name, store), scope, ["computed_date"])
 
     day_replies = replies.where(F.col("run_date") == _date(run_date)).join(
         assets.select("company_id").distinct(), "company_id", "left_semi"
     )
     parsed = cut_lineage(parsed_replies(day_replies))
-    append_table(llm_audit_log(day_replies, parsed=parsed), table_path(spark, "llm_audit_log", store))
+    answered = cut_lineage(parsed.select(*REPLY_KEY).distinct())
     recs = cut_lineage(recommendation_validate(recommendation_responses(day_replies, parsed=parsed)))
-    rec_path = table_path(spark, "recommendations", store)
-    upsert_table(recs, rec_path, ["recommendation_id"], replace_keys=["company_id", "persona_code", "computed_date"])
-
-    linked = recommendation_assets(recs, snapshot)
-    assets_path = table_path(spark, "recommendation_assets", store)
-    replace_partitions(linked, assets_path, ["snapshot_date"])
-    linked_today = spark.read.parquet(assets_path).where(F.col("snapshot_date") == _date(run_date)).join(
-        recs.select("recommendation_id"), "recommendation_id", "left_semi"
-    )
+    linked = cut_lineage(recommendation_assets(recs, snapshot))
+    for name, rows in (
+        ("llm_audit_log", llm_audit_log(day_replies, parsed=parsed)),
+        ("recommendations", recs),
+        ("recommendation_assets", linked),
+    ):
+        day = STORED_TABLES[name][0]
+        replace_groups(rows, table_path(spark, name, store), answered.withColumnRenamed("run_date", day), [day])
+
+    expire_stored(spark, table_path(spark, "recommendations", store), run_date, company_filter)
+    return _metrics(spark, counts["a"], counts["c"], recs.count(), linked.count())
+
+
+def expire_stored(spark: SparkSession, path: str, run_date, company_filter: str | None = None) -> None:
+    """Expire stored recommendations; only dates that still have active ones are rewritten."""
+    stored = read_stored(spark, path)
+    if stored is None:
+        return
+    older = stored.where((F.col("status") == ACTIVE) & (F.col("computed_date") < _date(run_date)))
+    if company_filter is not None:
+        older = older.where(F.col("company_id") == company_filter)
+    dates = cut_lineage(older.select("computed_date").distinct())
+    changed = stored.join(F.broadcast(dates), "computed_date", "left_semi")
+    replace_partitions(cut_lineage(expire_recommendations(changed, run_date, company_filter)), path, ["computed_date"])
+
+
+def run_with_model(
+    spark: SparkSession,
+    raw_assets: DataFrame,
+    store: str,
+    complete: Callable[[str, str], Completion | str],
+    run_date=DEFAULT_RUN_DATE,
+    company_filter: str | None = None,
+    backoff_seconds: float = 4.0,
+) -> DataFrame:
+    """The daily run with its model calls: from assets to stored recommendations in one go.
 
-    stored = cut_lineage(spark.read.parquet(rec_path))
-    overwrite_table(expire_recommendations(stored, run_date, company_filter), rec_path)
-    return _metrics(spark, counts["a"], counts["c"], recs.count(), linked_today.count())
+    Asks for every prompt that has no usable reply yet, then stores what the day's replies
+    recommend. Returns the counts of ``run_asset_intelligence``.
+    """
+    assets = cut_lineage(ingest_assets(raw_assets, company_filter)[0])
+    replies = recommendation_llm_run(spark, assets, store, complete, run_date, backoff_seconds=backoff_seconds)
+    return run_asset_intelligence(spark, raw_assets, replies, store, run_date, company_filter)
 
 
 def _metrics(spark: SparkSession, assets: int, companies: int, recs: int, drill: int) -> DataFrame:
@@ -478,11 +543,11 @@ def _metrics(spark: SparkSession, assets: int, companies: int, recs: int, drill:
 def clustered_rewrite(spark: SparkSession, store: str) -> DataFrame:
     """Rewrite each stored output table clustered on its lookup keys; rows do not change."""
     out = []
-    for name, keys in CLUSTER_KEYS.items():
+    for name, (day, keys) in STORED_TABLES.items():
         path = table_path(spark, name, store)
         if read_stored(spark, path) is None:
             continue
-        before, after = rewrite_clustered(spark, path, keys)
+        before, after = rewrite_clustered(spark, path, keys, [day])
         out.append((name, before, after))
     return spark.createDataFrame(out, "table_name string, rows_before bigint, rows_after bigint")
 
@@ -515,10 +580,17 @@ def _linked(spark: SparkSession, root: str, recs: DataFrame | None = None) -> Da
     return recommendation_assets(recs, snapshot)
 
 
-def _busiest(linked: DataFrame) -> str:
-    """The recommendation with the most matched assets (ties by id): a busy drill-down."""
-    row = linked.groupBy("recommendation_id").count().orderBy(F.desc("count"), "recommendation_id").first()
-    return row["recommendation_id"] if row else ""
+def _busiest_links(spark: SparkSession, root: str) -> tuple[DataFrame, str]:
+    """The ranked assets of the recommendation that matches the most (ties by id), and its id.
+
+    All recommendations are matched to be counted, but only that one is ranked and stored.
+    """
+    recs = cut_lineage(_validated(spark, root))
+    snapshot = cut_lineage(risk_feature_snapshot(_assets(spark, root), keep_all_columns=True).drop("computed_date"))
+    matched = matching_assets(recs, snapshot).groupBy("recommendation_id").count()
+    row = matched.orderBy(F.desc("count"), "recommendation_id").first()
+    busiest = row["recommendation_id"] if row else ""
+    return recommendation_assets(recs.where(F.col("recommendation_id") == busiest), snapshot), busiest
 
 
 def query_recommendation_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -564,14 +636,36 @@ def query_latest_recommendations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def query_drilldown_page(spark: SparkSession, root: str) -> DataFrame:
-    linked = cut_lineage(_linked(spark, root))
-    return drilldown_page(linked, _busiest(linked))
+    return drilldown_page(*_busiest_links(spark, root))
 
 
 def query_drilldown_csv_export(spark: SparkSession, root: str) -> DataFrame:
     path = os.path.join(run_store(spark, "drilldown-csv"), "drilldown.csv")
-    linked = cut_lineage(_linked(spark, root))
-    return drilldown_csv_export(linked, _busiest(linked), path)
+    return drilldown_csv_export(*_busiest_links(spark, root), path)
+
+
+def model_call_report(replies: DataFrame) -> DataFrame:
+    """Cost and reliability of the model per run date and persona; every stored row is one call.
+
+    A prompt is unanswered if its latest attempt gave no usable reply.
+    """
+    by = ["run_date", "persona_code"]
+    calls = replies.groupBy(*by).agg(
+        F.count_distinct("company_id").alias("prompts"),
+        F.count("*").alias("calls"),
+        F.count_if(F.col("reply_text").isNull()).alias("failed_calls"),
+        F.sum("tokens_input").alias("tokens_input"),
+        F.sum("tokens_output").alias("tokens_output"),
+        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY latency_ms)").cast("int").alias("p95_latency_ms"),
+    )
+    unusable = parsed_replies(replies).groupBy(*by).agg(F.count_if(F.col("_items").isNull()).alias("unanswered_prompts"))
+    return calls.join(unusable, by).select(
+        *by, "prompts", "calls", "failed_calls", "unanswered_prompts", "tokens_input", "tokens_output", "p95_latency_ms"
+    )
+
+
+def query_model_call_report(spark: SparkSession, root: str) -> DataFrame:
+    return model_call_report(_replies(spark, root))
 
 
 def query_llm_audit_log(spark: SparkSession, root: str) -> DataFrame:

@@ -33,8 +33,11 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
     """A stored result table, or None when it has not been written yet."""
     try:
         return spark.read.option("mergeSchema", "true").parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        # No folder, or a folder that holds no rows yet. Anything else is a damaged table.
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -60,6 +63,30 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     )
 
 
+def replace_groups(rows: DataFrame, path: str, groups: DataFrame, partition_by: Sequence[str]) -> None:
+    """Replace all stored rows of ``groups`` by ``rows``; other stored rows stay.
+
+    ``groups`` names what was processed, by columns that include ``partition_by``; a group that
+    yields nothing now loses its old rows too. Only partitions with such groups are read and
+    rewritten, unless one is left empty: then the table is written anew without it.
+    """
+    keys = list(partition_by)
+    stored = read_stored(rows.sparkSession, path)
+    if stored is None:
+        replace_partitions(rows, path, keys)
+        return
+    touched = groups.select(*keys).distinct()
+    inside = stored.join(touched, keys, "left_semi")
+    kept = inside.join(groups, groups.columns, "left_anti").select(*stored.columns)
+    merged = cut_lineage(kept.unionByName(rows, allowMissingColumns=True))
+    emptied = inside.select(*keys).distinct().join(merged.select(*keys).distinct(), keys, "left_anti")
+    if emptied.limit(1).count():
+        rest = stored.join(touched, keys, "left_anti").select(*stored.columns)
+        overwrite_table(cut_lineage(rest.unionByName(merged, allowMissingColumns=True)), path, keys)
+    else:
+        replace_partitions(merged, path, keys)
+
+
 def upsert_table(
     source: DataFrame,
     path: str,
@@ -103,27 +130,36 @@ def upsert_table(
     return spark.read.parquet(path)
 
 
-def rewrite_clustered(spark: SparkSession, path: str, keys: Sequence[str]) -> tuple[int, int]:
-    """Compact a stored table into range-clustered files sorted by ``keys``; rows do not change."""
+def rewrite_clustered(
+    spark: SparkSession, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()
+) -> tuple[int, int]:
+    """Compact a stored table into range-clustered files sorted by ``keys``; rows do not change.
+
+    ``partition_by`` names the columns that the table is partitioned by, which stay so.
+    """
     before = spark.read.parquet(path)
     rows_before = before.count()
-    stable = cut_lineage(before)
-    clustered = stable.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    clustered.write.mode("overwrite").parquet(path)
+    order = [*partition_by, *(k for k in keys if k not in partition_by)]
+    clustered = cut_lineage(before).repartitionByRange(*order).sortWithinPartitions(*order)
+    overwrite_table(clustered, path, partition_by)
     rows_after = spark.read.parquet(path).count()
     return rows_before, rows_after
 
 
+# Quotes are doubled, outer white space stays, and empty text is quoted while NULL is not.
+CSV_WRITE = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# No field holds a lone NUL character, so only an unquoted empty field reads as NULL.
+CSV_READ = {"header": "true", "escape": '"', "multiLine": "true", "nullValue": "\0"}
+
+
 def write_single_csv(df: DataFrame, path: str, order_by: Sequence[str]) -> None:
     """Exactly one CSV file with a header, rows in ``order_by`` order, in a new folder ``path``.
 
     An existing ``path`` is an error: an export never replaces a folder it did not make.
     """
-    (
-        df.repartition(1)
-        .sortWithinPartitions(*order_by)
-        .write.mode("errorifexists")
-        .option("header", "true")
-        .option("emptyValue", "")
-        .csv(path)
-    )
+    df.repartition(1).sortWithinPartitions(*order_by).write.mode("errorifexists").options(**CSV_WRITE).csv(path)
+
+
+def read_single_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows that ``write_single_csv`` wrote."""
+    return spark.read.options(**CSV_READ).schema(schema).csv(path)
