@@ -463,7 +463,7 @@ def query_multi_bucket_assets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def query_bottom_n_assets(spark: SparkSession, root: str) -> DataFrame:
-    return bottom_n_assets(cut_lineage(_features(spark, root)))
+    return bottom_n_assets(cut_lineage(load_health_assets(spark, root).select("company_id", "serial_number", *SCORE_COLUMNS)))
 
 
 def query_bucket_worklist(spark: SparkSession, root: str) -> DataFrame:
@@ -560,6 +560,15 @@ _BUCKETS_SQL = f"WITH {_HEALTH_BASE_SQL.strip()},\n{_bucket_union_sql()}"
 ASSET_HEALTH_FEATURES_SQL = f"""WITH {_HEALTH_BASE_SQL.strip()}
 SELECT {', '.join(c for c in FEATURE_COLUMNS)} FROM feat2"""
 
+_URGENCY_SQL = ", ".join(
+    f"""CASE WHEN {dim}_days < 0 THEN 'ALREADY_EXPIRED' WHEN {dim}_days <= 30 THEN 'CRITICAL_30D'
+    WHEN {dim}_days <= 60 THEN 'CRITICAL_60D' WHEN {dim}_days <= 90 THEN 'CRITICAL_90D'
+    WHEN {dim}_days <= 180 THEN 'WARNING_180D' WHEN {dim}_days <= 365 THEN 'MODERATE_365D' ELSE 'OK' END AS {dim}_urgency"""
+    for dim, _ in HEALTH_DIMENSIONS
+)
+URGENCY_BUCKETS_SQL = f"""WITH {_HEALTH_BASE_SQL.strip()}
+SELECT company_id, serial_number, {_URGENCY_SQL} FROM feat2"""
+
 GLOBAL_PERCENTILE_RANKS_SQL = f"""WITH {_HEALTH_BASE_SQL.strip()}
 SELECT company_id, serial_number, global_energy_rank, global_carbon_rank, global_lifecycle_rank FROM feat2"""
 

@@ -696,3 +696,23 @@ def query_clustered_rewrite(spark: SparkSession, root: str) -> DataFrame:
 
 def query_recommendation_llm_run(spark: SparkSession, root: str) -> DataFrame:
     return recommendation_llm_run(spark, _assets(spark, root), run_store(spark, "recommendation-llm"))
+
+
+# Reference SQL (DuckDB, views named after the input tables).
+
+MODEL_CALL_REPORT_SQL = r"""
+WITH calls AS (
+  SELECT run_date, persona_code, count(DISTINCT company_id) AS prompts, count(*) AS calls,
+    count(*) - count(reply_text) AS failed_calls, sum(tokens_input)::BIGINT AS tokens_input,
+    sum(tokens_output)::BIGINT AS tokens_output, quantile_disc(latency_ms, 0.95) AS p95_latency_ms
+  FROM recommendation_replies GROUP BY ALL),
+latest AS (
+  SELECT run_date, persona_code, company_id,
+    trim(regexp_replace(coalesce(arg_max({'t': reply_text}, attempt).t, ''), '```[A-Za-z0-9_+\-]*', '', 'g'), E' \n\t\r') AS reply
+  FROM recommendation_replies GROUP BY ALL),
+unusable AS (
+  SELECT run_date, persona_code,
+    count(*) FILTER (WHERE NOT coalesce(json_valid(reply) AND reply LIKE '[%', false)) AS unanswered_prompts
+  FROM latest GROUP BY ALL)
+SELECT run_date, persona_code, prompts, calls, failed_calls, unanswered_prompts, tokens_input, tokens_output, p95_latency_ms
+FROM calls JOIN unusable USING (run_date, persona_code)"""
