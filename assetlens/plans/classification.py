@@ -170,11 +170,11 @@ def classify_with_model(
     answers = cut_lineage(answer_prompts(todo, complete, attempts=attempts, backoff_seconds=backoff_seconds, is_valid=usable))
     requested = batches.groupBy("batch_id").agg(F.array_sort(F.collect_list("license_name")).alias("requested_names"))
     rows = todo.select("batch_id", "prompt_hash").join(answers, "prompt_hash").join(requested, "batch_id").select(
-        "batch_id", "requested_names", "attempt", "reply_text", "error_message", "received_at", "prompt_hash"
+        "batch_id", "requested_names", "attempt", "reply_text", "usable", "error_message", "received_at", "prompt_hash"
     )
     append_table(rows, path)
     mine = spark.read.parquet(path).join(batches.select("batch_id").distinct(), "batch_id", "left_semi")
-    return classification_responses(mine.drop("prompt_hash"))
+    return classification_responses(mine.drop("prompt_hash", "usable"))
 
 
 def classification_responses(replies: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from tests.oracle import assert_same
 NAMES = [
     "asset_health_features", "global_percentile_ranks", "asset_bucket_rows", "bucket_summary",
     "bucket_samples", "bucket_linkback", "company_summary", "company_risk_tier", "multi_bucket_assets",
-    "bottom_n_assets", "bucket_worklist",
+    "bottom_n_assets", "bucket_worklist", "urgency_buckets",
 ]
 
 

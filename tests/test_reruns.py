@@ -11,6 +11,7 @@ from assetlens.plans import classification, recommendations as rec
 from assetlens.session import table_path
 from assetlens.sources.tables import read_single_csv, read_table, rewrite_clustered, replace_groups, write_single_csv
 from tests.conftest import data_dir
+from tests.oracle import assert_same
 
 TABLES = ("risk_feature_snapshot", "company_metrics", "llm_audit_log", "recommendations", "recommendation_assets")
 
@@ -70,7 +71,7 @@ def test_success_after_a_failed_run_is_used(spark, fresh_store):
     assert {r.metric: r.value for r in run("no array here").collect()}["recommendations"] == 0
     assert {r.metric: r.value for r in run(f"[{item}]").collect()}["recommendations"] == 5
     replies = spark.read.parquet(table_path(spark, "recommendation_replies", fresh_store))
-    assert {(r.attempt, r.reply_text is None) for r in replies.collect()} == {(3, True), (4, False)}
+    assert {(r.attempt, r.usable) for r in replies.collect()} == {(1, False), (2, False), (3, False), (4, True)}
     log = spark.read.parquet(table_path(spark, "llm_audit_log", fresh_store))
     assert log.where("user_prompt IS NOT NULL AND parsed_successfully").count() == 5 == log.count()
 
@@ -129,3 +130,7 @@ def test_html_spans_end_with_their_row_group():
 def test_html_tables_in_captions_and_templates():
     html = "<table><caption>c<table><tr><td>in</table></caption><tr><td>out</table><template><table><tr><td>no</table></template>"
     assert [(r[0], r[3]) for r in table_rows(html)] == [(1, ["out"]), (2, ["in"])]
+
+
+def test_model_call_report_matches_reference_sql(spark):
+    assert_same(rec.query_model_call_report(spark, data_dir()), rec.MODEL_CALL_REPORT_SQL, data_dir())

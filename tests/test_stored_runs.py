@@ -49,6 +49,8 @@ def test_model_run_failures_are_rows_and_retried(spark, fresh_store):
     def broken(system_prompt, user_prompt):
         raise TimeoutError("model did not answer")
 
-    stored = rec.recommendation_llm_run(spark, assets, fresh_store, broken, attempts=2)
+    stored = rec.recommendation_llm_run(spark, assets, fresh_store, broken, attempts=2, backoff_seconds=0)
     rows = stored.collect()
-    assert rows and all(r.reply_text is None and "TimeoutError" in r.error_message and r.attempt == 2 for r in rows)
+    assert rows and all(r.reply_text is None and "TimeoutError" in r.error_message for r in rows)
+    # Every call is a row: both attempts of each prompt.
+    assert [r.attempt for r in rows].count(1) == [r.attempt for r in rows].count(2) == len({r.prompt_hash for r in rows}) == len(rows) / 2
