@@ -168,3 +168,12 @@ def with_percent_ranks(
     else:
         out, rest = df, list(specs)
     return _range_ranks(out, df, rest, num_ranges)
+
+
+def rank_cutoff(df: DataFrame, value_col: str, rank: float) -> float | None:
+    """The smallest value whose percent rank in the whole table is at least ``rank``.
+
+    Comparing values with it selects the same rows as ranking them all; None if no row gets there.
+    """
+    ranks = value_percent_ranks(df.select(value_col), value_col)
+    return ranks.where(percent_rank_expr() >= F.lit(rank)).agg(F.min(value_col)).first()[0]

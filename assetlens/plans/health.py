@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from assetlens.functions.lifecycle import days_as_double, expired_flag, urgency_bucket, within_flag
 from assetlens.operators.bottom_n import bottom_n_distinct
 from assetlens.operators.inference import Completion, answer_prompts
-from assetlens.operators.ranks import RankSpec, with_percent_ranks
+from assetlens.operators.ranks import RankSpec, rank_cutoff, with_percent_ranks
 from assetlens.plans.assets import SCORE_COLUMNS, normalize_columns, REQUIRED_COLUMNS
 from assetlens.session import cut_lineage, run_store, table_path
 from assetlens.sources.tables import overwrite_table, read_table
@@ -105,12 +105,8 @@ GLOBAL_RANKS = (
 )
 
 
-def asset_health_features(assets: DataFrame, global_ranks: bool = False) -> DataFrame:
-    """Per-asset health features (one row per valid feed row, repeats kept).
-
-    With ``global_ranks`` the fleet-wide ranks are added in the same pass, every rank
-    table being derived from the row-level features rather than from earlier joins.
-    """
+def asset_health_features(assets: DataFrame) -> DataFrame:
+    """Per-asset health features (one row per valid feed row, repeats kept)."""
     row = _row_features(assets)
     peers = row.groupBy("company_id").agg(
         F.avg("estimated_energy_use_kwh").alias("company_avg_energy"),
@@ -118,8 +114,7 @@ def asset_health_features(assets: DataFrame, global_ranks: bool = False) -> Data
         F.count(F.lit(1)).alias("company_asset_count"),
         F.sum("critical_dimension_count").alias("company_critical_sum"),
     )
-    specs = list(COMPANY_RANKS) + (list(GLOBAL_RANKS) if global_ranks else [])
-    ranked = with_percent_ranks(row, specs)
+    ranked = with_percent_ranks(row, COMPANY_RANKS)
     energy, carbon = F.col("estimated_energy_use_kwh"), F.col("carbon_usage_kg")
     feats = ranked.join(peers, on="company_id", how="inner")
     return feats.withColumns(
@@ -153,7 +148,7 @@ def bucket_codes() -> list[tuple[str, str]]:
     return codes
 
 
-def _bucket_entries() -> F.Column:
+def _bucket_entries(cutoffs: dict[str, float | None]) -> F.Column:
     labels = dict(bucket_codes())
     entries = []
     for dim in ("EOSA", "EOL", "EOS", "CONTRACT"):
@@ -172,8 +167,8 @@ def _bucket_entries() -> F.Column:
         high = "high_energy_flag" if code.startswith("ENERGY") else "high_carbon_flag"
         cond = F.col(high) == 1
         if code.endswith("TOP10"):
-            grank = "global_energy_rank" if code.startswith("ENERGY") else "global_carbon_rank"
-            cond = cond & (F.col(grank) >= F.lit(TOP10_RANK))
+            top = "estimated_energy_use_kwh" if code.startswith("ENERGY") else "carbon_usage_kg"
+            cond = cond & (F.col(top) >= F.lit(cutoffs[top]).cast("double"))
         entries.append(
             F.when(cond, F.struct(F.lit(code).alias("bucket_code"), F.lit(label).alias("bucket_label"),
                                   F.col(measure).alias("days_remaining")))
@@ -181,9 +176,15 @@ def _bucket_entries() -> F.Column:
     return F.array_compact(F.array(*entries))
 
 
-def asset_bucket_rows(ranked_features: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """One row per asset and bucket it falls in; ``ranked_features`` carries the global ranks."""
-    exploded = ranked_features.select("company_id", "serial_number", *carry, F.explode(_bucket_entries()).alias("_b"))
+def asset_bucket_rows(features: DataFrame, measures: DataFrame | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per asset and bucket it falls in.
+
+    The fleet's top tenth is told by two cut-off values, which come from ``measures``: the same
+    assets with at least their energy and carbon columns (default: ``features``).
+    """
+    source = features if measures is None else measures
+    cutoffs = {c: rank_cutoff(source, c, TOP10_RANK) for c in ("estimated_energy_use_kwh", "carbon_usage_kg")}
+    exploded = features.select("company_id", "serial_number", *carry, F.explode(_bucket_entries(cutoffs)).alias("_b"))
     return exploded.select("company_id", "serial_number", *carry, "_b.bucket_code", "_b.bucket_label", "_b.days_remaining")
 
 
@@ -368,7 +369,7 @@ def run_asset_health(
     features = spark.read.parquet(features_path)
 
     rows_path = table_path(spark, "asset_bucket_rows", store)
-    overwrite_table(asset_bucket_rows(with_global_ranks(features)), rows_path)
+    overwrite_table(asset_bucket_rows(features), rows_path)
     bucket_rows = spark.read.parquet(rows_path)
 
     summary = bucket_summary(bucket_rows)
@@ -414,7 +415,8 @@ def _features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _bucket_rows(spark: SparkSession, root: str) -> DataFrame:
-    return asset_bucket_rows(asset_health_features(load_health_assets(spark, root), global_ranks=True))
+    assets = load_health_assets(spark, root)
+    return asset_bucket_rows(asset_health_features(assets), measures=assets)
 
 
 def query_asset_health_features(spark: SparkSession, root: str) -> DataFrame:
