@@ -477,7 +477,7 @@ def run_asset_intelligence(
     if dry_run or replies is None:
         return _metrics(spark, counts["a"], counts["c"], 0, 0)
 
-    snapshot = cut_lineage(risk_feature_snapshot(assets, run_date, keep_all_columns=True))
+    snapshot = spread(cut_lineage(risk_feature_snapshot(assets, run_date, keep_all_columns=True)))
     scope = spark.range(1).select(_date(run_date).alias("computed_date"))
     if company_filter is not None:
         scope = scope.withColumn("company_id", F.lit(company_filter))
@@ -586,7 +586,7 @@ def _busiest_links(spark: SparkSession, root: str) -> tuple[DataFrame, str]:
     All recommendations are matched to be counted, but only that one is ranked and stored.
     """
     recs = cut_lineage(_validated(spark, root))
-    snapshot = cut_lineage(risk_feature_snapshot(_assets(spark, root), keep_all_columns=True).drop("computed_date"))
+    snapshot = spread(cut_lineage(risk_feature_snapshot(_assets(spark, root), keep_all_columns=True).drop("computed_date")))
     matched = matching_assets(recs, snapshot).groupBy("recommendation_id").count()
     row = matched.orderBy(F.desc("count"), "recommendation_id").first()
     busiest = row["recommendation_id"] if row else ""
