@@ -9,8 +9,10 @@ recognise are the random ones, all other tokens the ordinary ones.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -45,10 +47,6 @@ def known_secrets(text: str) -> list[Span]:
     return sorted(spans, key=lambda s: (s[0], s[2]))
 
 
-def outside(spans: list[Span], start: int, end: int) -> bool:
-    return all(end <= s[0] or s[1] <= start for s in spans)
-
-
 def transition_counts(texts: Iterator[str]) -> np.ndarray:
     """Pairs of neighbouring characters: [0] in ordinary tokens, [1] in known secrets."""
     counts = np.zeros((2, 128, 128), np.int64)
@@ -88,11 +86,14 @@ class RandomStrings:
         return float(self.ratios[codes[:-1], codes[1:]].sum()) / max(1, len(codes) - 1)
 
     def find(self, text: str, known: list[Span], least_ratio: float) -> list[Span]:
-        """Random tokens that touch no known secret."""
+        """Random tokens that touch no known secret; ``known`` is in order of start."""
+        starts = [s[0] for s in known]
+        # How far the spans that begin before a token reach: at [n], the first n of them.
+        reach = [0, *accumulate((s[1] for s in known), max)]
         return [
             (*m.span(), 3)
             for m in LONG_TOKEN.finditer(text)
-            if outside(known, *m.span()) and self.score(m.group()) >= least_ratio
+            if reach[bisect_left(starts, m.end())] <= m.start() and self.score(m.group()) >= least_ratio
         ]
 
 
