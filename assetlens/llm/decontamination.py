@@ -22,9 +22,9 @@ from assetlens.session import cut_lineage
 from assetlens.sources.tables import read_table
 
 WINDOW_WORDS = 10
-#: Benchmark characters that one broadcast search table is built from. A larger benchmark is
-#: searched in several passes of this size each.
-TABLE_CHARS = 20_000_000
+#: Benchmark characters that one broadcast search table is built from: each takes about 150 bytes
+#: of memory in every Python process. A larger benchmark is searched in several passes.
+TABLE_CHARS = 2_000_000
 
 #: ASCII letters in lower case, digits, and every byte of a non-ASCII character; the rest is space.
 _WORD_BYTES = bytes(
