@@ -246,9 +246,15 @@ def query_simhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(docs).select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, *, key: str = "doc_id") -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id."""
-    group = free_name(docs, "near_duplicate")
-    later = near_duplicate_groups(docs, key=key).where(F.col(key) != F.col("component_id"))
-    later = later.select(F.col(key).alias(group)).distinct()
-    return docs.join(later, F.col(key) == F.col(group), "left_anti")
+def drop_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One document of each near-duplicate group: the one with the smallest id.
+
+    Rows that repeat both id and fingerprint are one document and stay together. If an id comes
+    with different texts, each is judged by itself. A row without an id goes if its fingerprint's
+    group has one with an id, and stays otherwise.
+    """
+    later, later_bits, bits = (free_name(docs, c) for c in ("later_id", "later_bits", "own_bits"))
+    groups = near_duplicate_groups(docs, key=key, text=text).where(~F.col(key).eqNullSafe(F.col("component_id")))
+    gone = groups.select(F.col(key).alias(later), F.col("fingerprint").alias(later_bits)).distinct()
+    same = F.col(key).eqNullSafe(F.col(later)) & (F.col(bits) == F.col(later_bits))
+    return docs.withColumn(bits, fingerprint(F.col(text))).join(gone, same, "left_anti").drop(bits)

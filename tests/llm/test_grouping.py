@@ -110,6 +110,11 @@ def test_groups_of_odd_rows(spark):
     rows = simhash.near_duplicate_groups(frame).collect()
     assert Counter((r.doc_id, r.component_id) for r in rows) == Counter([(3, 1), (1, 1), (2, 1), (None, 1), (9, 8), (8, 8), (8, 8), (None, None), (-4, -4)])
     assert simhash.drop_near_duplicates(frame.where("doc_id in (1, 3, 9)")).count() == 2
+    kept = Counter((r.doc_id, r.text) for r in simhash.drop_near_duplicates(frame.where("doc_id IS NULL OR doc_id > 0")).collect())
+    assert kept == Counter([(1, ""), (8, "One  TWO"), (8, "One  TWO"), (None, "no other text")])
+    # One id with two texts: only the copy of an earlier document goes.
+    repeated = spark.createDataFrame([(1, "a b c d"), (5, "A b c d"), (5, "something else here")], "doc_id long, text string")
+    assert {r.text for r in simhash.drop_near_duplicates(repeated).collect()} == {"a b c d", "something else here"}
     assert simhash.near_duplicate_groups(frame.where("false")).count() == 0
 
 
