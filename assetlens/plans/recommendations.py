@@ -477,7 +477,7 @@ def run_asset_intelligence(
     if dry_run or replies is None:
         return _metrics(spark, counts["a"], counts["c"], 0, 0)
 
-    snapshot = spread(cut_lineage(risk_feature_snapshot(assets, run_date, keep_all_columns=True)))
+    snapshot = cut_lineage(risk_feature_snapshot(assets, run_date, keep_all_columns=True))
     scope = spark.range(1).select(_date(run_date).alias("computed_date"))
     if company_filter is not None:
         scope = scope.withColumn("company_id", F.lit(company_filter))
@@ -490,7 +490,7 @@ def run_asset_intelligence(
     parsed = cut_lineage(parsed_replies(day_replies))
     answered = cut_lineage(parsed.select(*REPLY_KEY).distinct())
     recs = cut_lineage(recommendation_validate(recommendation_responses(day_replies, parsed=parsed)))
-    linked = cut_lineage(recommendation_assets(recs, snapshot))
+    linked = cut_lineage(recommendation_assets(recs, spread(snapshot)))
     for name, rows in (
         ("llm_audit_log", llm_audit_log(day_replies, parsed=parsed)),
         ("recommendations", recs),
