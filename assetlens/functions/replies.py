@@ -7,6 +7,8 @@ reply table of any size is read in whole-stage code without a Python worker.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,11 @@ def strip_fences(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(text, FENCE_PATTERN, ""), r"^\s+|\s+$", "")
 
 
+def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once for each row, however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def json_array_items(text: Column, unwrap_object: bool = False) -> Column:
     """``array<string>`` of the item JSON texts of a (fence-stripped) reply, or NULL.
 
@@ -26,19 +33,25 @@ def json_array_items(text: Column, unwrap_object: bool = False) -> Column:
     its first member (in the order written) whose value is an array is used. A bare value,
     invalid or truncated JSON, or trailing text gives NULL.
     """
-    clean = strip_fences(text)
-    array_json = F.when(clean.startswith("[") & clean.endswith("]"), clean)
-    if unwrap_object:
+
+    def array_in(clean: Column) -> Column:
+        array_json = F.when(clean.startswith("[") & clean.endswith("]"), clean)
+        if not unwrap_object:
+            return array_json
         members = F.map_entries(F.from_json(clean, "map<string,variant>"))
         is_array = lambda e: F.schema_of_variant(e["value"]).startswith("ARRAY")
         first_array = F.to_json(F.filter(members, is_array)[0]["value"])
-        array_json = F.when(clean.startswith("{") & clean.endswith("}"), first_array).otherwise(array_json)
-    parsed = F.try_parse_json(array_json)
-    items = F.transform(F.try_variant_get(parsed, "$", "array<variant>"), lambda v: F.to_json(v))
-    # Variants refuse objects that repeat a key. Such an array still counts if it is whole: a
-    # member written after it can be read.
-    whole = F.get_json_object(F.concat(F.lit('{"items":'), array_json, F.lit(',"end":1}')), "$.end") == "1"
-    return F.coalesce(items, F.when(whole, F.from_json(array_json, "array<string>")))
+        return F.when(clean.startswith("{") & clean.endswith("}"), first_array).otherwise(array_json)
+
+    def items_of(array_json: Column) -> Column:
+        parsed = F.try_parse_json(array_json)
+        items = F.transform(F.try_variant_get(parsed, "$", "array<variant>"), lambda v: F.to_json(v))
+        # Variants refuse objects that repeat a key. Such an array still counts if it is whole: a
+        # member written after it can be read.
+        whole = F.get_json_object(F.concat(F.lit('{"items":'), array_json, F.lit(',"end":1}')), "$.end") == "1"
+        return F.coalesce(items, F.when(whole, F.from_json(array_json, "array<string>")))
+
+    return evaluated_once(strip_fences(text), lambda clean: evaluated_once(array_in(clean), items_of))
 
 
 def json_field(item: Column, field: str, kind: str = "string") -> Column:

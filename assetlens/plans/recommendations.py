@@ -160,7 +160,9 @@ def recommendation_validate(responses: DataFrame) -> DataFrame:
     column; the title is cut to 80 characters; a missing metric value is 0; a filter
     definition given as text is parsed first and kept as JSON text.
     """
-    items = responses.where("parse_ok AND item_json IS NOT NULL")
+    # Only usable replies have items. A filter on ``parse_ok`` would move below the spreading of the
+    # replies over tasks and parse each reply there as well.
+    items = responses.where("item_json IS NOT NULL")
     parsed = items.select(
         *REPLY_KEY, "item_pos", "item_json", F.try_parse_json("item_json").alias("_v"), json_keys(F.col("item_json")).alias("_keys")
     )
