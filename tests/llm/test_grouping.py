@@ -151,6 +151,15 @@ def test_trusted_texts_decide_what_is_kept(spark):
     assert set(quality.fit_bucket_ratios(docs, docs.where("false"))) == {0.0}
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_quality_verdict_is_alike_at_every_size(spark, scale):
+    root = data_dir(scale)
+    labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", F.col("quality").alias("good"))
+    rows = quality.query_quality_rules(spark, root).where("not base_failed").join(labels, "doc_id").groupBy("good").agg(F.avg(F.col("kept").cast("int"))).collect()
+    kept = dict(map(tuple, rows))
+    assert kept[0] < 0.02 and kept[1] > 0.98
+
+
 def test_shards_fit_and_hold_every_row(spark):
     copies = [(7, "same text " * 20)] * 300
     rows = [(i, "é" * (i % 50)) for i in range(2000)] + copies + [(None, None), (None, "x"), (-1, "long " * 2000)]
