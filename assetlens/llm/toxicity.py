@@ -20,13 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assetlens.llm.frames import held_out, share_by_hash
+from assetlens.session import cut_lineage
 from assetlens.sources.tables import read_table
 
 #: Labelled texts that lexicons, label model and classifier learn from, about.
 TRAINING_TEXTS = 20_000
 #: Terms taken into the lexicons at most, words and word beginnings each.
 MOST_TERMS = 2_000
-#: A term needs this many different neighbourhoods in toxic texts (copies of a text count once) ...
+#: A term needs this many different neighbourhoods in toxic texts (near copies of a text add none) ...
 LEAST_CONTEXTS = 3
 #: ... and must be this many times as frequent in toxic texts as in clean ones.
 LEAST_ODDS = 8.0
@@ -171,15 +172,17 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from about ``texts`` labelled texts, chosen by a hash of their id.
 
-    Rows without a label teach nothing. Of an id with several labels, the highest counts. Without
-    labelled texts every score is 0.5 or below.
+    Rows without a label teach nothing. Of an id with several labels, the highest counts. Copies of
+    a text count as one text, toxic if at least half of them are. Without labelled texts every score
+    is 0.5 or below.
     """
     labels = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).groupBy(F.col(key).alias("labelled")).agg(F.max(label).cast("int").alias("toxic"))
     rows = labels.count()
     # At most about ``texts`` rows of two numbers.
     part = F.broadcast(labels.where(share_by_hash(F.col("labelled"), texts / max(1, rows))))
-    training = docs.select(F.col(key).alias("labelled"), F.col(text).alias("text")).join(part, "labelled").select("text", "toxic")
-    sizes = {r[0]: r[1] for r in part.groupBy("toxic").count().collect()}
+    chosen = docs.select(F.col(key).alias("labelled"), F.col(text).alias("text")).join(part, "labelled")
+    training = cut_lineage(chosen.groupBy("text").agg(F.round(F.avg("toxic")).cast("int").alias("toxic")))
+    sizes = {r[0]: r[1] for r in training.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     counted = (
         training.mapInPandas(count_terms, "term string, toxic int, context long")
@@ -190,7 +193,7 @@ def train_toxicity(
             F.count_distinct(F.when(F.col("toxic") == 1, F.col("context"))).alias("contexts"),
         )
         .withColumn("odds", (F.col("in_toxic") + 0.5) / (toxic + 1) / ((F.col("in_clean") + 0.5) / (clean + 1)))
-        .where((F.col("contexts") >= LEAST_CONTEXTS) & (F.col("contexts") >= 0.5 * F.col("in_toxic")) & (F.col("odds") >= LEAST_ODDS))
+        .where((F.col("contexts") >= LEAST_CONTEXTS) & (F.col("odds") >= LEAST_ODDS))
     )
     kept = [r.term for r in counted.orderBy(F.desc("odds"), "term").limit(2 * MOST_TERMS).collect()]
     voters = Voters({term: i for i, term in enumerate(kept)})
