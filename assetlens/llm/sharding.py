@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assetlens.session import cut_lineage
+from assetlens.llm.frames import free_name
+from assetlens.session import cut_lineage, run_store
 from assetlens.sources.tables import read_table
 
 #: Bytes of text in a shard at most.
@@ -56,34 +57,46 @@ def split_shards(sizes: DataFrame, shard_bytes: int) -> list[tuple[int, int, int
 
 
 def with_shards(rows: DataFrame, *, key: str = "doc_id", text: str = "text", shard_bytes: int = SHARD_BYTES) -> DataFrame:
-    """(key, bytes, shard_id, shard_depth, shard_bytes) for every row.
+    """``rows`` with the columns bytes, shard_id, shard_depth and shard_bytes, in place of any of these names.
 
     A row's hash covers its id and its text, so rows that repeat an id spread out. Exact copies of
     a row are numbered and spread as well. Null text has 0 bytes. A row larger than the limit
     has a shard of its own, unless others share its hash.
     """
-    content = F.xxhash64(F.col(key), F.col(text))
-    sizes = rows.select(F.col(key), content.alias("content"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("bytes"))
-    # Stored once, because the numbers of equal rows must not change between two readings.
-    sizes = cut_lineage(sizes.withColumn("number", F.monotonically_increasing_id()))
-    copied = sizes.groupBy("content").agg(F.count("*").alias("copies"), F.sum("bytes").alias("held")).where((F.col("copies") > 1) & (F.col("held") > shard_bytes))
-    hot = cut_lineage(copied.select("content", F.lit(True).alias("spread")))
+    size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
+    content, salt, hashed, cell = (free_name(rows, name) for name in ("content", "salt", "hash", "cell"))
+    found = rows.withColumns({content: F.xxhash64(F.col(key), F.col(text)), "bytes": size})
+    copied = found.groupBy(content).agg(F.count("*").alias("copies"), F.sum("bytes").alias("held")).where((F.col("copies") > 1) & (F.col("held") > shard_bytes))
     # Few contents fill more than a shard: no more than there are shards.
-    sizes = sizes.join(F.broadcast(hot), "content", "left")
-    salt = F.when(F.col("spread"), F.col("number")).otherwise(F.lit(0))
-    sizes = sizes.select(key, "bytes", F.shiftrightunsigned(F.xxhash64("content", salt), 1).alias("hash"))
+    hot = cut_lineage(copied.select(content))
+    salted = found.withColumn(salt, F.lit(0).cast("long"))
+    if not hot.isEmpty():
+        # Stored once, because the numbers of equal rows must not change between two readings.
+        spread = cut_lineage(found.join(F.broadcast(hot), content, "left_semi").withColumn(salt, F.monotonically_increasing_id()))
+        salted = salted.join(F.broadcast(hot), content, "left_anti").unionByName(spread)
+    placed = salted.withColumn(hashed, F.shiftrightunsigned(F.xxhash64(content, salt), 1)).drop(content, salt)
+    sizes = cut_lineage(placed.select(F.col(hashed).alias("hash"), "bytes"))
     shards = [(i, *shard) for i, shard in enumerate(split_shards(sizes, shard_bytes))]
     if not shards:
         shards = [(0, 0, 0, 0)]
-    directory = rows.sparkSession.createDataFrame(shards, "shard_id int, shard_depth int, cell long, shard_bytes long")
+    directory = rows.sparkSession.createDataFrame(shards, f"shard_id int, shard_depth int, `{cell}` long, shard_bytes long")
     depths = sorted({s[1] for s in shards})
     # A hash has one shard, at one of the directory's depths.
-    cells = F.array(*(F.struct(F.lit(d).alias("shard_depth"), prefix(d).alias("cell")) for d in depths))
-    return sizes.select(key, "bytes", F.explode(cells).alias("at")).select(key, "bytes", "at.*").join(
-        F.broadcast(directory), ["shard_depth", "cell"]
-    ).select(key, "bytes", "shard_id", "shard_depth", "shard_bytes")
+    cells = F.array(*(F.struct(F.lit(d).alias("shard_depth"), F.shiftright(hashed, HASH_BITS - d).alias(cell)) for d in depths))
+    kept = [f"`{c}`" for c in placed.columns if c not in (hashed, "shard_id", "shard_depth", "shard_bytes")]
+    at = placed.select(*kept, F.explode(cells).alias("at")).select(*kept, "at.*")
+    return at.join(F.broadcast(directory), ["shard_depth", cell]).select(*kept, "shard_id", "shard_depth", "shard_bytes")
+
+
+def write_shards(placed: DataFrame, folder: str) -> None:
+    """Write the rows of ``with_shards`` to ``folder``, which must not exist: one folder for each shard."""
+    placed.hint("rebalance", "shard_id").write.partitionBy("shard_id").parquet(folder)
 
 
 def query_byte_sharding(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard of every document, with the shard's hash bits and bytes."""
-    return with_shards(read_table(spark, folder, "documents", ["doc_id", "text"]))
+    """Write all documents as shards; the shard of every document, with the shard's hash bits and bytes."""
+    shards = f"{run_store(spark, 'byte-shards')}/shards"
+    placed = with_shards(read_table(spark, folder, "documents"))
+    write_shards(placed, shards)
+    stored = spark.read.schema(placed.schema).parquet(shards)
+    return stored.select("doc_id", "bytes", "shard_id", "shard_depth", "shard_bytes")

@@ -171,6 +171,15 @@ def test_shards_fit_and_hold_every_row(spark):
     assert sharding.with_shards(frame.where("false")).count() == 0
 
 
+def test_written_shards_hold_whole_rows(spark, fresh_store):
+    rows = [(i % 300 or None, f"text {i} " * 9, f"source {i}") for i in range(900)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    sharding.write_shards(sharding.with_shards(frame, shard_bytes=8_000), f"{fresh_store}/shards")
+    stored = spark.read.parquet(f"{fresh_store}/shards")
+    assert Counter(map(tuple, stored.select(*frame.columns).collect())) == Counter(rows)
+    assert stored.select("shard_id").distinct().count() > 5
+
+
 def test_archives_give_back_every_page(spark, fresh_store):
     pages = [(i, f"http://a.example/{i}?q=é\r\nx", f"<p>{i % 40}é" * (i % 7)) for i in range(500)]
     pages += [(2**62, None, None), (None, "u", "<p>no id"), (-(2**62), "u", "<p>3é<p>3é<p>3é"), (600, "u", "twice"), (600, "u", "twice"), (601, "u", "long " * 300_000)]
