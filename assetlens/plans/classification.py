@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from assetlens.functions.licenses import OTHER_FAMILY, UNKNOWN_TIER, keyword_classification
+from assetlens.functions.licenses import OTHER_FAMILY, UNKNOWN_TIER, canonical_name, keyword_classification
 from assetlens.functions.replies import json_array_items, json_field
 from assetlens.operators.inference import Completion, answer_prompts, unanswered
 from assetlens.operators.joins import bounded_broadcast
@@ -185,20 +185,23 @@ def classification_responses(replies: DataFrame) -> DataFrame:
     given twice keeps its first item. Missing fields take defaults (OTHER, 0, Unknown,
     confidence 0.5, empty reasoning); numeric text counts as a number. A requested name
     with no item is OMITTED and an unusable reply makes every requested name FAILED, both
-    with OTHER, 0, Unknown and confidence 0.
+    with OTHER, 0, Unknown and confidence 0. ``received_at`` is the reply's.
     """
+    if "received_at" not in replies.columns:
+        replies = replies.withColumn("received_at", F.lit(None).cast("timestamp"))
     latest = spread(replies).groupBy("batch_id").agg(
-        F.max_by(F.struct("requested_names", "reply_text"), "attempt").alias("_r")
+        F.max_by(F.struct("requested_names", "reply_text", "received_at"), "attempt").alias("_r")
     )
     parsed = latest.select(
         "batch_id",
+        F.col("_r.received_at").alias("received_at"),
         F.col("_r.requested_names").alias("requested_names"),
         json_array_items(F.col("_r.reply_text"), unwrap_object=True).alias("_items"),
     )
     requested = parsed.select(
-        "batch_id", F.explode_outer("requested_names").alias("license_name"), F.col("_items").isNotNull().alias("_usable")
+        "batch_id", "received_at", F.explode_outer("requested_names").alias("license_name"), F.col("_items").isNotNull().alias("_usable")
     ).where(F.col("license_name").isNotNull())
-    requested = requested.groupBy("batch_id", "license_name").agg(F.max("_usable").alias("_usable"))
+    requested = requested.groupBy("batch_id", "license_name").agg(F.max("_usable").alias("_usable"), F.max("received_at").alias("received_at"))
 
     items = parsed.select("batch_id", "requested_names", F.posexplode("_items").alias("_pos", "_item"))
     items = items.select(
@@ -236,6 +239,7 @@ def classification_responses(replies: DataFrame) -> DataFrame:
         F.when(found, F.coalesce("_i.confidence", F.lit(0.5))).otherwise(F.lit(0.0)).cast("double").alias("confidence"),
         F.when(found, F.coalesce("_i.reasoning", F.lit(""))).otherwise(F.lit("")).alias("reasoning"),
         status.alias("status"),
+        "received_at",
     )
 
 
@@ -252,19 +256,24 @@ def confidence_routing(
         F.col("confidence").cast("double").alias("confidence"),
         F.when(~to_config, F.lit("PENDING")).alias("review_status"),
         F.when(to_config, F.lit(f"llm-batch:{batch_id}")).alias("classified_by"),
-        *[c for c in ("tier_name", "reasoning") if c in classified.columns],
+        *[c for c in ("tier_name", "reasoning", "batch_id", "received_at") if c in classified.columns],
     )
 
 
 def write_routed(routed: DataFrame, config_path: str, review_path: str, run_ts: str) -> None:
     """Upsert CONFIG rows into the tier config and append REVIEW rows to the review queue.
 
-    The upsert rejects a routing table that names one license twice.
+    Of several CONFIG rows of one name the one from the latest reply counts (columns received_at and
+    batch_id, where given).
     """
     stamp = F.date_format(_ts(run_ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
     tier_name = F.col("tier_name") if "tier_name" in routed.columns else F.lit(UNKNOWN_TIER[1])
     reasoning = F.col("reasoning") if "reasoning" in routed.columns else F.lit(None).cast("string")
-    config_rows = routed.where(F.col("destination") == "CONFIG").select(
+    to_config = routed.where(F.col("destination") == "CONFIG")
+    if "received_at" in routed.columns:
+        newest = F.max_by(F.struct(*routed.columns), F.struct("received_at", "batch_id"))
+        to_config = to_config.groupBy("license_name").agg(newest.alias("row")).select("row.*")
+    config_rows = to_config.select(
         "license_name",
         "license_family",
         "tier_level",
@@ -364,6 +373,27 @@ def enrich_inventory_tiers(inventory: DataFrame, config: DataFrame, run_ts: str
     )
 
 
+def license_name_reconcile(inventory: DataFrame, config: DataFrame) -> DataFrame:
+    """Each inventory name with the configured name that it stands for, despite case and spacing.
+
+    A configured name that is the very same is an EXACT match. Otherwise names that agree but for case
+    and white space are a SPELLING match, the first of them in code point order; else NONE.
+    """
+    named = config.select(
+        F.col("license_name").alias("config_name"), F.col("license_family"), F.col("tier_level").cast("int").alias("tier_level")
+    )
+    row = F.struct("config_name", "license_family", "tier_level")
+    spellings = named.groupBy(canonical_name(F.col("config_name")).alias("_key")).agg(F.min(row).alias("_spelled"))
+    same = named.select(F.col("config_name").alias("license_name"), row.alias("_same"))
+    names = inventory.groupBy("license_name").agg(F.count("*").alias("inventory_rows"))
+    joined = names.withColumn("_key", canonical_name(F.col("license_name")))
+    joined = joined.join(bounded_broadcast(same), "license_name", "left").join(bounded_broadcast(spellings), "_key", "left")
+    kind = F.when(F.col("_same").isNotNull(), "EXACT").when(F.col("_spelled").isNotNull(), "SPELLING").otherwise("NONE")
+    return joined.withColumn("_match", F.coalesce("_same", "_spelled")).select(
+        "license_name", kind.alias("match_kind"), "_match.config_name", "_match.license_family", "_match.tier_level", "inventory_rows"
+    )
+
+
 def _stored_or_seed(spark: SparkSession, path: str, seed: DataFrame) -> DataFrame:
     stored = read_stored(spark, path)
     if stored is None:
@@ -401,7 +431,7 @@ def run_license_classification(
     if complete is None:
         classified = license_keyword_classify(new_names)
     else:
-        classified = classify_with_model(spark, new_names, complete, store).drop("batch_id", "status")
+        classified = classify_with_model(spark, new_names, complete, store)
     routed = cut_lineage(confidence_routing(classified, batch_id))
     write_routed(routed, config_path, review_path, run_ts)
 
@@ -446,12 +476,19 @@ def query_license_name_batches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def query_classification_responses(spark: SparkSession, root: str) -> DataFrame:
-    return classification_responses(read_table(spark, root, "classifier_replies"))
+    return classification_responses(read_table(spark, root, "classifier_replies")).drop("received_at")
 
 
 def query_confidence_routing(spark: SparkSession, root: str) -> DataFrame:
-    responses = query_classification_responses(spark, root)
-    return confidence_routing(responses, DEFAULT_BATCH_ID).drop("tier_name", "reasoning")
+    """Route all stored replies' classifications, into copies of the tier config and the review queue."""
+    store = run_store(spark, "confidence-routing")
+    config_path, review_path = table_path(spark, "tier_config", store), table_path(spark, "tier_review", store)
+    overwrite_table(_config(spark, root), config_path)
+    overwrite_table(_review(spark, root), review_path)
+    responses = classification_responses(read_table(spark, root, "classifier_replies"))
+    routed = cut_lineage(confidence_routing(responses, DEFAULT_BATCH_ID))
+    write_routed(routed, config_path, review_path, DEFAULT_RUN_TS)
+    return routed.drop("tier_name", "reasoning", "batch_id", "received_at")
 
 
 def query_promote_reviews(spark: SparkSession, root: str) -> DataFrame:
@@ -462,6 +499,10 @@ def query_enrich_inventory_tiers(spark: SparkSession, root: str) -> DataFrame:
     return enrich_inventory_tiers(_inventory(spark, root), _config(spark, root), DEFAULT_RUN_TS)
 
 
+def query_license_name_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    return license_name_reconcile(_inventory(spark, root), _config(spark, root))
+
+
 def query_license_classification_run(spark: SparkSession, root: str) -> DataFrame:
     return run_license_classification(
         spark,
@@ -507,6 +548,20 @@ LICENSE_CLASSIFICATION_RUN_SQL = f"""SELECT license_name, license_family, tier_l
   CASE WHEN confidence >= 0.70 THEN 'CONFIG' ELSE 'REVIEW' END AS destination
 FROM ({_classify_sql(UNCLASSIFIED_LICENSES_SQL)})"""
 
+# \s is ASCII here, so the other white space of Unicode is listed.
+_CANONICAL_SQL = r"lower(trim(regexp_replace({}, '[\s\x0B\x{{85}}\x{{A0}}\x{{1680}}\x{{2000}}-\x{{200A}}\x{{2028}}\x{{2029}}\x{{202F}}\x{{205F}}\x{{3000}}]+', ' ', 'g'), ' '))"
+
+LICENSE_NAME_RECONCILE_SQL = f"""WITH names AS (
+  SELECT license_name, count(*) AS inventory_rows FROM license_inventory GROUP BY license_name),
+matched AS (
+  SELECT n.*, coalesce(
+    (SELECT c.license_name FROM tier_config c WHERE c.license_name = n.license_name),
+    (SELECT min(c.license_name) FROM tier_config c WHERE {_CANONICAL_SQL.format("c.license_name")} = {_CANONICAL_SQL.format("n.license_name")})) AS config_name
+  FROM names n)
+SELECT m.license_name, CASE WHEN config_name IS NULL THEN 'NONE' WHEN config_name = m.license_name THEN 'EXACT' ELSE 'SPELLING' END AS match_kind,
+  config_name, c.license_family, c.tier_level, inventory_rows
+FROM matched m LEFT JOIN tier_config c ON c.license_name = m.config_name"""
+
 PROMOTE_REVIEWS_SQL = """WITH approved AS (
   SELECT license_name, arg_max(suggested_family, created_at) AS license_family,
          arg_max(suggested_tier, created_at) AS tier_level, arg_max(suggested_name, created_at) AS tier_name

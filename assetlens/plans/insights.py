@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from assetlens.operators.chains import CYCLE, FOUND, follow_chains
 from assetlens.operators.joins import bounded_broadcast
 from assetlens.sources.tables import read_table
 
@@ -146,6 +147,30 @@ def refresh_savings(joined: DataFrame, models: DataFrame, as_of=DEFAULT_AS_OF) -
     )
 
 
+def fleet_refresh_plan(fleet: DataFrame, models: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per site and model past its end of life: the units, the model that replaces them, and the change in yearly CO2.
+
+    The replacement is the first later model in the chain of successors that is still in life on ``as_of``.
+    Models without an end-of-life date are passed through. Without a replacement the outcome says why:
+    NO_SUCCESSOR or CYCLE.
+    """
+    current = F.coalesce(F.col("eol_date") >= _d(as_of), F.lit(False))
+    chains = follow_chains(models.select(F.col("model_id").alias("node"), F.col("successor_model_id").alias("successor"), current.alias("is_goal")))
+    old = models.where(F.col("eol_date") < _d(as_of)).select("model_id", F.col("co2_kg_per_year").alias("old_co2"))
+    new = models.select(F.col("model_id").alias("goal"), F.col("co2_kg_per_year").alias("new_co2"))
+    plan = old.join(chains, old["model_id"] == chains["node"]).join(new, "goal", "left")
+    units = fleet.groupBy("site", "model_id").agg(F.count("*").alias("units"))
+    return units.join(bounded_broadcast(plan), "model_id").select(
+        "site",
+        "model_id",
+        "units",
+        F.when(F.col("outcome").isin(FOUND, CYCLE), F.col("outcome")).otherwise("NO_SUCCESSOR").alias("outcome"),
+        F.col("goal").alias("target_model_id"),
+        "hops",
+        (F.col("units") * (F.col("new_co2") - F.col("old_co2"))).alias("co2_change_kg"),
+    )
+
+
 def ghost_assets(joined: DataFrame) -> DataFrame:
     ghosts = joined.where(~F.col("known_model"))
     return ghosts.agg(F.count(F.lit(1)).alias("ghost_rows"), F.count_distinct("model_id").alias("ghost_models"))
@@ -294,6 +319,12 @@ def query_refresh_savings(spark: SparkSession, root: str) -> DataFrame:
     return refresh_savings(_joined(spark, root), load_models(spark, root))
 
 
+def query_fleet_refresh_plan(spark: SparkSession, root: str) -> DataFrame:
+    fleet = read_table(spark, root, "fleet", ["site", "model_id"])
+    models = read_table(spark, root, "model_master", ["model_id", "eol_date", "co2_kg_per_year", "successor_model_id"])
+    return fleet_refresh_plan(fleet, models)
+
+
 def query_ghost_assets(spark: SparkSession, root: str) -> DataFrame:
     return ghost_assets(_joined(spark, root))
 
@@ -377,6 +408,23 @@ FROM fleet f JOIN model_master m ON f.model_id = m.model_id JOIN model_master s
 WHERE m.eol_date < {_AS_OF} AND m.co2_kg_per_year IS NOT NULL AND s.co2_kg_per_year IS NOT NULL
   AND m.co2_kg_per_year - s.co2_kg_per_year > 0"""
 
+# Each model's chain is walked link by link, up to the first model seen twice.
+FLEET_REFRESH_PLAN_SQL = f"""WITH RECURSIVE walk AS (
+  SELECT model_id, model_id AS at, successor_model_id AS ahead, 0 AS hops, [model_id] AS seen, false AS done, '' AS outcome
+  FROM model_master WHERE eol_date < {_AS_OF}
+  UNION ALL
+  SELECT w.model_id, coalesce(m.model_id, w.at), m.successor_model_id, w.hops + 1, list_append(w.seen, m.model_id),
+    m.model_id IS NULL OR coalesce(m.eol_date >= {_AS_OF}, false) OR list_contains(w.seen, m.model_id),
+    CASE WHEN m.model_id IS NULL THEN 'NO_SUCCESSOR' WHEN m.eol_date >= {_AS_OF} THEN 'FOUND'
+      WHEN list_contains(w.seen, m.model_id) THEN 'CYCLE' ELSE '' END
+  FROM walk w LEFT JOIN model_master m ON m.model_id = w.ahead WHERE NOT w.done),
+units AS (SELECT site, model_id, count(*) AS units FROM fleet GROUP BY ALL)
+SELECT u.site, u.model_id, u.units, w.outcome, CASE WHEN w.outcome = 'FOUND' THEN w.at END AS target_model_id,
+  CASE WHEN w.outcome = 'FOUND' THEN w.hops END AS hops,
+  CASE WHEN w.outcome = 'FOUND' THEN u.units * (n.co2_kg_per_year - o.co2_kg_per_year) END AS co2_change_kg
+FROM units u JOIN walk w ON w.model_id = u.model_id AND w.done
+JOIN model_master o ON o.model_id = u.model_id JOIN model_master n ON n.model_id = w.at"""
+
 GHOST_ASSETS_SQL = """SELECT count(*) AS ghost_rows, count(DISTINCT model_id) AS ghost_models FROM fleet
 WHERE model_id NOT IN (SELECT model_id FROM model_master)"""
 

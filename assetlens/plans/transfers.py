@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from assetlens.functions.licenses import available_qty, deficit_qty, surplus_qty
 from assetlens.operators.allocation import greedy_allocation
+from assetlens.operators.positions import with_positions
 from assetlens.plans.classification import (
     DEFAULT_RUN_TS,
     INVENTORY_COLUMNS,
@@ -69,23 +70,16 @@ def quarantine_report(quarantined: DataFrame) -> DataFrame:
 
 
 def license_tier_catalog(inventory: DataFrame) -> DataFrame:
-    """Per exact name the family and tier of its row with the smallest account, and the family's names.
+    """Per exact name the family and tier of its row with the smallest account, and its place in the family.
 
-    ``family_licenses`` lists the family's names by tier, then name (one aggregate per
-    family, joined back null-safely, so a family without a name still groups).
+    ``family_pos`` counts a family's names from 1 by tier, then name. Names without a family form one too.
     """
-    per_name = inventory.groupBy("license_name").agg(
-        F.min_by(F.struct("license_family", "tier_level"), F.struct("account_id", "license_family", "tier_level")).alias(
-            "_first"
-        )
-    ).select("license_name", F.col("_first.license_family").alias("license_family"), F.col("_first.tier_level").alias("tier_level"))
-    families = per_name.groupBy(F.col("license_family").alias("_family")).agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("tier_level", "license_name"))), lambda s: s["license_name"]
-        ).alias("family_licenses")
-    )
-    joined = per_name.join(families, on=per_name["license_family"].eqNullSafe(families["_family"]), how="left")
-    return joined.select("license_name", "license_family", "tier_level", "family_licenses")
+    first = F.min_by(F.struct("license_family", "tier_level"), F.struct("account_id", "license_family", "tier_level"))
+    per_name = inventory.groupBy("license_name").agg(first.alias("_first")).select("license_name", "_first.*")
+    # A key for families that is never null.
+    keyed = per_name.withColumn("_family", F.concat(F.col("license_family").isNull().cast("string"), F.coalesce("license_family", F.lit(""))))
+    placed = with_positions(keyed, [F.col("tier_level"), F.col("license_name")], "family_pos", by=["_family"])
+    return placed.select("license_name", "license_family", "tier_level", "family_pos")
 
 
 def license_balance(inventory: DataFrame) -> DataFrame:
@@ -140,6 +134,21 @@ def license_transfers(prepared: DataFrame, pool_cols: tuple[str, ...] = ()) -> D
     )
 
 
+def transfer_allocation_by_pool(prepared: DataFrame, accounts: DataFrame, pool_col: str = "tenant_id") -> DataFrame:
+    """Moves among the accounts of one tenant or region only, numbered from 1 in each family and pool.
+
+    ``accounts`` gives the tenant and region of each account_id. An account without one neither gives nor
+    receives. Each pool is a task of its own, and no pool's moves depend on another's.
+    """
+    pools = accounts.where(F.col(pool_col).isNotNull()).select("account_id", F.col(pool_col).cast("string").alias("pool"))
+    balances = _balances(prepared.join(pools, "account_id"), ("pool",))
+    moves = greedy_allocation(balances.withColumn("_pool", F.to_json(F.struct("license_family", "pool"))), "_pool")
+    return moves.withColumn("_key", F.from_json("pool", "license_family string, pool string")).select(
+        "_key.license_family", "_key.pool", F.col("pool_seq").alias("move_seq"), "from_account_id", "to_account_id",
+        "source_license_name", "satisfies_license_name", "quantity", "is_cross_tier",
+    )
+
+
 def unmet_deficits(prepared: DataFrame, moves: DataFrame) -> DataFrame:
     """Deficit rows still short after allocation: opening deficit minus what they received."""
     received = moves.groupBy(
@@ -287,6 +296,10 @@ def query_license_transfers(spark: SparkSession, root: str) -> DataFrame:
     return license_transfers(_prepared(spark, root))
 
 
+def query_transfer_allocation_by_pool(spark: SparkSession, root: str) -> DataFrame:
+    return transfer_allocation_by_pool(_prepared(spark, root), read_table(spark, root, "license_accounts"))
+
+
 def query_unmet_deficits(spark: SparkSession, root: str) -> DataFrame:
     prepared = cut_lineage(_prepared(spark, root))
     return unmet_deficits(prepared, license_transfers(prepared))
@@ -327,12 +340,10 @@ LICENSE_TIER_CATALOG_SQL = """WITH per_name AS (
                                   ORDER BY account_id, license_family NULLS FIRST, tier_level NULLS FIRST) AS rn
         FROM license_inventory)
   WHERE rn = 1
-), fam AS (
-  SELECT license_family, list(license_name ORDER BY tier_level NULLS FIRST, license_name) AS family_licenses
-  FROM per_name GROUP BY license_family
 )
-SELECT p.license_name, p.license_family, p.tier_level, f.family_licenses
-FROM per_name p JOIN fam f ON p.license_family IS NOT DISTINCT FROM f.license_family"""
+SELECT license_name, license_family, tier_level,
+  row_number() OVER (PARTITION BY license_family ORDER BY tier_level NULLS FIRST, license_name) AS family_pos
+FROM per_name"""
 
 LICENSE_BALANCE_SQL = """SELECT account_id, license_name, available,
   CASE WHEN available IS NULL THEN NULL ELSE greatest(available, 0) END::INTEGER AS surplus,

@@ -6,17 +6,28 @@ The asset jobs are daily batches. When feed files arrive through the day, the sa
 ``assetlens.plans.assets.ingest_assets`` to every micro-batch and writes both outputs.
 Progress lives in a checkpoint folder, so a restarted query (or a lost executor) resumes
 without reading a file twice.
+
+``stream_current_assets`` keeps one record for each asset instead. Every micro-batch is reduced to
+one mergeable state per asset and written as a partition of its own; ``current_assets`` merges them.
+From time to time the stream merges what it has stored, so reading stays cheap.
 """
 
 from __future__ import annotations
 
+import os
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from assetlens.plans.assets import ingest_assets
-from assetlens.session import table_path
-from assetlens.sources.tables import replace_partitions
+from assetlens.plans.assets import ASSET_FEED_INGEST_SQL, REQUIRED_COLUMNS, SCORE_COLUMNS, ingest_assets
+from assetlens.plans.history import STATE_COLUMNS, asset_states, current_records, merged_states
+from assetlens.session import cut_lineage, run_store, table_path
+from assetlens.sources.tables import read_stored, replace_partitions
+
+#: Micro-batches after which the stored states are merged into one for each asset.
+MERGE_EVERY = 100
 
 
 def stream_asset_feed(
@@ -35,12 +46,7 @@ def stream_asset_feed(
     watching the folder. Normalized rows go to ``assets_normalized`` and keyless rows to
     ``asset_quarantine`` under ``store``, each partitioned by ``feed_batch``.
     """
-    if schema is None:
-        schema = spark.read.parquet(feed_dir).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    feed = reader.parquet(feed_dir)
+    feed = _feed(spark, feed_dir, schema, max_files_per_batch)
     valid_path = table_path(spark, "assets_normalized", store)
     quarantine_path = table_path(spark, "asset_quarantine", store)
 
@@ -51,6 +57,102 @@ def stream_asset_feed(
         replace_partitions(valid.withColumn("feed_batch", F.lit(batch_id)), valid_path, ["feed_batch"])
         replace_partitions(quarantine.withColumn("feed_batch", F.lit(batch_id)), quarantine_path, ["feed_batch"])
 
+    return _start(feed, write_batch, checkpoint_dir, available_now)
+
+
+def _feed(spark: SparkSession, feed_dir: str, schema, max_files_per_batch: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema or spark.read.parquet(feed_dir).schema)
+    if max_files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    return reader.parquet(feed_dir)
+
+
+def _start(feed: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint_dir: str, available_now: bool) -> StreamingQuery:
     writer = feed.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def _stored_states(spark: SparkSession, store: str, before: int | None = None) -> DataFrame | None:
+    """The last merged states and those of the later batches, of all batches or of those before ``before``.
+
+    ``merged_asset_states`` is partitioned by the batch that made it, which merged all earlier ones and
+    says so in ``merged_before`` of its own states. So a merge that broke off never counts.
+    """
+    batches = read_stored(spark, table_path(spark, "asset_states", store))
+    merged = read_stored(spark, table_path(spark, "merged_asset_states", store))
+    if batches is None:
+        return None
+    if before is not None:
+        batches = batches.where(F.col("feed_batch") < before)
+    if merged is None:
+        return batches.select(*STATE_COLUMNS)
+    done = batches.agg(F.max("merged_before")).first()[0] or 0
+    merged, batches = merged.where(F.col("up_to") == done), batches.where(F.col("feed_batch") >= done)
+    return merged.select(*STATE_COLUMNS).unionByName(batches.select(*STATE_COLUMNS))
+
+
+def stream_current_assets(
+    spark: SparkSession,
+    feed_dir: str,
+    store: str,
+    checkpoint_dir: str,
+    schema=None,
+    available_now: bool = True,
+    max_files_per_batch: int | None = None,
+    merge_every: int = MERGE_EVERY,
+) -> StreamingQuery:
+    """Keep the newest record of every asset from a feed with repeats, corrections and late records.
+
+    Arguments as in ``stream_asset_feed``. Read the result with ``current_assets``. Rows without a
+    company or serial go to ``asset_quarantine`` under ``store``, with the reason. A batch that is
+    replayed after a stop replaces what it stored before, so no delivery is lost or counted twice.
+    """
+    feed = _feed(spark, feed_dir, schema, max_files_per_batch)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        merging = batch_id > 0 and batch_id % merge_every == 0
+        if merging:
+            merged = merged_states(_stored_states(spark, store, batch_id)).withColumn("up_to", F.lit(batch_id))
+            replace_partitions(cut_lineage(merged), table_path(spark, "merged_asset_states", store), ["up_to"])
+        valid, quarantine = ingest_assets(batch)
+        done = F.lit(batch_id if merging else None).cast("long")
+        states = asset_states(valid).withColumns({"merged_before": done, "feed_batch": F.lit(batch_id)})
+        replace_partitions(states, table_path(spark, "asset_states", store), ["feed_batch"])
+        quarantine = quarantine.withColumn("feed_batch", F.lit(batch_id))
+        replace_partitions(quarantine, table_path(spark, "asset_quarantine", store), ["feed_batch"])
+
+    return _start(feed, write_batch, checkpoint_dir, available_now)
+
+
+def current_assets(spark: SparkSession, store: str) -> DataFrame:
+    """One row for each asset: its newest record, when it first appeared and how many rows delivered it."""
+    states = _stored_states(spark, store)
+    if states is None:
+        nothing = spark.createDataFrame([], ", ".join(f"{c} string" for c in REQUIRED_COLUMNS))
+        states = asset_states(ingest_assets(nothing)[0])
+    return current_records(merged_states(states))
+
+
+def query_asset_current_state(spark: SparkSession, root: str) -> DataFrame:
+    """Read the assets table as a feed and return the current record of each asset."""
+    store = run_store(spark, "current-assets")
+    # As a pattern, because a stream can't be told to read one file.
+    feed = os.path.join(root, "assets.parque[t]")
+    stream_current_assets(spark, feed, store, os.path.join(store, "progress")).awaitTermination()
+    return current_assets(spark, store).drop(*SCORE_COLUMNS)
+
+
+# Reference SQL (DuckDB, view ``assets``).
+
+# The newest record of each asset; ties go to the record that sorts first by its values.
+ASSET_CURRENT_STATE_SQL = f"""
+WITH records AS ({ASSET_FEED_INGEST_SQL})
+SELECT company_id, serial_number, eol_days_remaining, eos_days_remaining, eos_support_days_remaining,
+  contract_days_remaining, estimated_energy_use_kwh, carbon_usage_kg, asset_name, extracted_at,
+  min(extracted_at) OVER asset AS first_extracted_at, count(*) OVER asset AS deliveries
+FROM records WINDOW asset AS (PARTITION BY company_id, serial_number)
+QUALIFY row_number() OVER (PARTITION BY company_id, serial_number ORDER BY extracted_at DESC,
+  eol_days_remaining NULLS FIRST, eos_days_remaining NULLS FIRST, eos_support_days_remaining NULLS FIRST,
+  contract_days_remaining NULLS FIRST, estimated_energy_use_kwh NULLS FIRST, carbon_usage_kg NULLS FIRST,
+  asset_name NULLS FIRST) = 1"""

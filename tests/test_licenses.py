@@ -17,6 +17,7 @@ SQL_CHECKED = {
         "license_classification_run",
         "promote_reviews",
         "enrich_inventory_tiers",
+        "license_name_reconcile",
     ],
     transfers: ["inventory_validate", "license_tier_catalog", "license_balance"],
 }
@@ -47,8 +48,8 @@ def test_keyword_rules(spark):
     got = {r.license_name: r for r in classification.license_keyword_classify(names).collect()}
     assert (got["C9600 Network Advantage"].license_family, got["C9600 Network Advantage"].tier_level) == ("CATALYST", 2)
     assert got["C9600 Network Advantage"].confidence == 0.9
-    assert (got["Routing Network Essentials: Tier 2"].license_family, got["Routing Network Essentials: Tier 2"].tier_level) == ("OTHER", 1)
-    assert got["Routing Network Essentials: Tier 2"].confidence == 0.5
+    assert (got["Routing Network Essentials: Tier 2"].license_family, got["Routing Network Essentials: Tier 2"].tier_level) == ("ROUTING", 1)
+    assert got["Routing Network Essentials: Tier 2"].confidence == 0.9
     assert (got["sd-wan premier"].license_family, got["sd-wan premier"].tier_name) == ("ROUTING", "Premier")
     assert got["APAC Base"].license_family == "OTHER" and got["APAC Base"].tier_level == 1
     assert got["Wireless Controller"].license_family == "WIRELESS" and got["Wireless Controller"].tier_name == "Unknown"
@@ -311,3 +312,47 @@ def test_pools_never_trade_across(spark):
         expected.extend(m[1:] for m in brute_force_transfers(balances[balances.region == region]))
     got = sorted(tuple(r[1:]) for r in moves.sort_values("move_seq").itertuples(index=False))
     assert got == sorted(expected)
+
+
+@pytest.mark.parametrize("pool_col", ["tenant_id", "region"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_pooled_transfers_match_brute_force(spark, scale, pool_col):
+    root = data_dir(scale)
+    prepared = transfers._prepared(spark, root).cache()
+    accounts = spark.read.parquet(f"{root}/license_accounts.parquet")
+    moves = transfers.transfer_allocation_by_pool(prepared, accounts, pool_col).collect()
+    pool_of = dict(accounts.select("account_id", pool_col).collect())
+    balances = transfers._balances(prepared).toPandas()
+    balances["pool"] = balances["account_id"].map(pool_of)
+    expected = []
+    for pool, rows in balances.dropna(subset=["pool"]).groupby("pool"):
+        for family, own in rows.groupby("license_family"):
+            expected += [(family, pool, *m) for m in brute_force_transfers(own)]
+    assert sorted(tuple(r) for r in moves) == sorted(expected) and moves
+
+
+def test_one_pool_moves_like_no_pools(spark):
+    prepared = transfers._prepared(spark, data_dir("sf0.01")).cache()
+    accounts = prepared.select("account_id").distinct().withColumn("region", F.lit("all"))
+    pooled = transfers.transfer_allocation_by_pool(prepared, accounts, "region").orderBy("license_family", "move_seq").collect()
+    assert [tuple(r)[3:] for r in pooled] == [tuple(r)[1:] for r in transfers.license_transfers(prepared).orderBy("move_seq").collect()]
+
+
+def test_names_that_agree_match_alike(spark):
+    names = ["DNA  Advantage", " dna advantage\u3000", "DNA\u00a0Advantage", "DNA Advantage", "DNAAdvantage", "Über\tPack", None]
+    config = [("dna ADVANTAGE", "B", 2), ("DNA Advantage", "A", 1), ("ÜBER pack", "C", 3)]
+    config = spark.createDataFrame(config, "license_name string, license_family string, tier_level int")
+    found = classification.license_name_reconcile(spark.createDataFrame([(n,) for n in names], "license_name string"), config)
+    kinds = {r.license_name: (r.match_kind, r.config_name, r.tier_level) for r in found.collect()}
+    spelled = ("SPELLING", "DNA Advantage", 1)
+    assert kinds == dict(zip(names, [spelled, spelled, spelled, ("EXACT", "DNA Advantage", 1), ("NONE", None, None), ("SPELLING", "ÜBER pack", 3), ("NONE", None, None)]))
+
+
+def test_config_takes_the_latest_reply(spark, fresh_store):
+    # Made-up routing rows: three replies classify A, the newest ones at the same time.
+    rows = [("A", "DNA", 1, 0.9, "b1", 1), ("A", "ISE", 2, 0.7, "b3", 2), ("A", "OTHER", 3, 0.8, "b2", 2), ("A", "ISE", 0, 0.1, "b9", 9)]
+    rows = spark.createDataFrame(rows, "license_name string, license_family string, tier_level int, confidence double, batch_id string, received_at long")
+    config, review = f"{fresh_store}/config", f"{fresh_store}/review"
+    classification.write_routed(classification.confidence_routing(rows, "run"), config, review, "2026-06-30 00:00:00")
+    assert [(r.license_family, r.classified_by, r.is_active) for r in spark.read.parquet(config).collect()] == [("ISE", "llm-batch:run", True)]
+    assert [r.suggested_family for r in spark.read.parquet(review).collect()] == ["ISE"]
