@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from assetlens.functions.licenses import OTHER_FAMILY, UNKNOWN_TIER, canonical_name, keyword_classification
 from assetlens.functions.replies import json_array_items, json_field
-from assetlens.operators.inference import Completion, answer_prompts, unanswered
+from assetlens.operators.inference import Completion, store_answers, unanswered
 from assetlens.operators.joins import bounded_broadcast
 from assetlens.operators.spread import spread
 from assetlens.session import cut_lineage, run_store, table_path
@@ -157,8 +157,8 @@ def classify_with_model(
     batches = cut_lineage(license_name_batches(names))
     prompts = classification_prompts(batches)
     path = table_path(spark, "classifier_replies", store)
-    stored = read_stored(spark, path)
-    todo = cut_lineage(unanswered(prompts, stored))
+    requested = batches.groupBy("batch_id").agg(F.array_sort(F.collect_list("license_name")).alias("requested_names"))
+    todo = unanswered(prompts.join(requested, "batch_id"), read_stored(spark, path))
 
     def usable(text: str) -> bool:
         try:
@@ -167,14 +167,9 @@ def classify_with_model(
             return False
         return isinstance(root, list) or (isinstance(root, dict) and any(isinstance(v, list) for v in root.values()))
 
-    answers = cut_lineage(answer_prompts(todo, complete, attempts=attempts, backoff_seconds=backoff_seconds, is_valid=usable))
-    requested = batches.groupBy("batch_id").agg(F.array_sort(F.collect_list("license_name")).alias("requested_names"))
-    rows = todo.select("batch_id", "prompt_hash").join(answers, "prompt_hash").join(requested, "batch_id").select(
-        "batch_id", "requested_names", "attempt", "reply_text", "usable", "error_message", "received_at", "prompt_hash"
-    )
-    append_table(rows, path)
+    store_answers(todo, path, complete, attempts=attempts, backoff_seconds=backoff_seconds, is_valid=usable)
     mine = spark.read.parquet(path).join(batches.select("batch_id").distinct(), "batch_id", "left_semi")
-    return classification_responses(mine.drop("prompt_hash", "usable"))
+    return classification_responses(mine)
 
 
 def classification_responses(replies: DataFrame) -> DataFrame:

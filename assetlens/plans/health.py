@@ -352,8 +352,11 @@ def bucket_worklist(linked: DataFrame, codes: tuple[str, ...] = WORKLIST_BUCKETS
 
 def urgency_buckets(assets: DataFrame) -> DataFrame:
     """How urgent each asset's four lifecycle dates are, as one label each."""
-    labels = [urgency_bucket(f"{dim}_days").alias(f"{dim}_urgency") for dim, _ in HEALTH_DIMENSIONS]
-    return assets.select("company_id", "serial_number", *labels)
+    return with_urgency_buckets(assets).select("company_id", "serial_number", *[f"{dim}_urgency" for dim, _ in HEALTH_DIMENSIONS])
+
+
+def with_urgency_buckets(features: DataFrame) -> DataFrame:
+    return features.withColumns({f"{dim}_urgency": urgency_bucket(f"{dim}_days") for dim, _ in HEALTH_DIMENSIONS})
 
 
 def run_asset_health(
@@ -365,7 +368,7 @@ def run_asset_health(
 ) -> DataFrame:
     """Full health run: writes every health table (replacing table and schema) and returns the tiers."""
     features_path = table_path(spark, "asset_health_features", store)
-    overwrite_table(asset_health_features(load_health_assets(spark, root)), features_path)
+    overwrite_table(with_urgency_buckets(asset_health_features(load_health_assets(spark, root))), features_path)
     features = spark.read.parquet(features_path)
 
     rows_path = table_path(spark, "asset_bucket_rows", store)

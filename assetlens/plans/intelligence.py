@@ -178,16 +178,14 @@ def company_metrics(snapshot: DataFrame) -> DataFrame:
     )
 
 
+def _risk_shares() -> dict[str, F.Column]:
+    share = lambda count: F.round(F.col(count) / F.col("total_assets") * F.lit(100.0), 2)
+    return {f"{d}_pct_{b}": share(f"{d}_{b}_count") for d, b in PERCENTAGE_BANDS}
+
+
 def company_risk_percentages(metrics: DataFrame) -> DataFrame:
     """Shares of assets expired, critical or high per dimension, in percent, 2 places."""
-    return metrics.select(
-        "company_id",
-        "computed_date",
-        *[
-            F.round(F.col(f"{d}_{b}_count") / F.col("total_assets") * F.lit(100.0), 2).alias(f"{d}_pct_{b}")
-            for d, b in PERCENTAGE_BANDS
-        ],
-    )
+    return metrics.select("company_id", "computed_date", *[share.alias(name) for name, share in _risk_shares().items()])
 
 
 def urgent_eol_assets(snapshot: DataFrame, limit: int = 50) -> DataFrame:
@@ -279,10 +277,7 @@ def _x(col: str) -> F.Column:
 
 def persona_prompts(metrics: DataFrame, recommendations: int = RECOMMENDATIONS_PER_PERSONA) -> DataFrame:
     """One prompt per company and persona, built from the company's metrics and shares only."""
-    with_pct = metrics.join(
-        company_risk_percentages(metrics), on=["company_id", "computed_date"], how="inner"
-    )
-    rows = persona_rows(with_pct)
+    rows = persona_rows(metrics.withColumns(_risk_shares()))
     user = F.format_string(
         USER_PROMPT_TEMPLATE,
         F.col("company_id"),

@@ -34,7 +34,7 @@ from assetlens.functions.rules import (
     slot_count,
     slots_match,
 )
-from assetlens.operators.inference import Completion, answer_prompts, unanswered
+from assetlens.operators.inference import Completion, store_answers, unanswered
 from assetlens.operators.joins import bounded_broadcast
 from assetlens.operators.positions import with_positions
 from assetlens.operators.spread import spread
@@ -392,7 +392,7 @@ def llm_audit_log(replies: DataFrame, failures_only: bool = False, parsed: DataF
         F.when(failed_call, F.lit(0)).otherwise(F.col("latency_ms")).cast("int").alias("latency_ms"),
         "model_version",
         # Replies that this library asked for come with their prompts.
-        *(c for c in ("system_prompt", "user_prompt") if c in latest.columns),
+        *(F.when(failed_call, "").otherwise(F.col(c)).alias(c) for c in ("system_prompt", "user_prompt") if c in latest.columns),
     )
     if failures_only:
         out = out.where(~F.col("parsed_successfully"))
@@ -407,40 +407,45 @@ def is_json_array(reply: str) -> bool:
         return False
 
 
-def recommendation_llm_run(
+def ask_model(
     spark: SparkSession,
-    assets: DataFrame,
+    metrics: DataFrame,
     store: str,
     complete: Callable[[str, str], Completion | str] | None = None,
-    run_date=DEFAULT_RUN_DATE,
     attempts: int = 3,
     backoff_seconds: float = 4.0,
 ) -> DataFrame:
-    """Ask the model for every company and persona prompt not yet answered, store replies once.
-
-    Prompts come from the day's company metrics; replies are appended to
-    ``recommendation_replies`` under ``store`` keyed by prompt hash, so a rerun asks only
-    for prompts without a stored usable reply. A reply that is no JSON array is not usable
-    and counts as a failed attempt. Without ``complete`` every call fails
-    and is stored as such (the run records that no model was configured). Returns the
-    stored replies of this run date.
+    """Replies to the prompts that ``metrics`` gives now, asking only for those without a usable one.
+
+    Every call is stored in ``recommendation_replies`` under ``store`` before anything reads it. If the
+    figures of a company have changed since an earlier run of the day, its prompts have too; then only
+    replies to the new prompts are returned. A reply that is no JSON array is not usable and counts as a
+    failed attempt. Without ``complete`` every call fails and is stored as such.
     """
-    prompts = persona_prompts(company_metrics(risk_feature_snapshot(assets, run_date, keep_all_columns=True)))
-    prompts = prompts.withColumn("run_date", _date(run_date))
+    prompts = cut_lineage(persona_prompts(metrics).join(metrics.select("company_id", F.col("computed_date").alias("run_date")), "company_id"))
     path = table_path(spark, "recommendation_replies", store)
-    todo = cut_lineage(unanswered(prompts, read_stored(spark, path)))
 
     def no_model(system_prompt: str, user_prompt: str) -> str:
         raise RuntimeError("no completion function configured")
 
+    todo = unanswered(prompts.drop("persona_avg_score", "persona_min_score"), read_stored(spark, path), REPLY_KEY)
     pause = backoff_seconds if complete else 0.0
-    answers = cut_lineage(
-        answer_prompts(todo, complete or no_model, attempts=attempts, backoff_seconds=pause, is_valid=is_json_array)
-    )
-    asked = ["prompt_hash", "company_id", "persona_code", "run_date", "system_prompt", "user_prompt"]
-    stored = todo.select(*asked).join(answers, "prompt_hash", "inner")
-    append_table(stored, path)
-    return spark.read.parquet(path).where(F.col("run_date") == _date(run_date))
+    store_answers(todo, path, complete or no_model, attempts=attempts, backoff_seconds=pause, is_valid=is_json_array)
+    return spark.read.parquet(path).join(prompts.select("prompt_hash", "run_date"), ["prompt_hash", "run_date"], "left_semi")
+
+
+def recommendation_llm_run(
+    spark: SparkSession,
+    assets: DataFrame,
+    store: str,
+    complete: Callable[[str, str], Completion | str] | None = None,
+    run_date=DEFAULT_RUN_DATE,
+    attempts: int = 3,
+    backoff_seconds: float = 4.0,
+) -> DataFrame:
+    """Ask the model about every company and persona of ``assets``; returns all stored calls (see ``ask_model``)."""
+    metrics = company_metrics(risk_feature_snapshot(assets, run_date, keep_all_columns=True))
+    return ask_model(spark, metrics, store, complete, attempts, backoff_seconds)
 
 
 # ----------------------------------------------------------------------------------------
@@ -466,43 +471,43 @@ def run_asset_intelligence(
 ) -> DataFrame:
     """Daily run; returns ``(metric, value)`` rows of assets, companies, recommendations, drill-down rows.
 
-    Writes under ``store``, partitioned by date: the risk snapshot and company metrics (a
-    rerun replaces that date's rows, or with a filter that company's rows of the date), and
-    one audit row per model call, recommendations and their matching assets (a rerun replaces
-    what it stored for that company, persona and date, also where it yields nothing now).
-    Older active recommendations of the run's companies expire. A dry run reads no replies
-    and writes nothing.
+    Writes under ``store``, partitioned by date: the risk snapshot, company metrics, one audit row per
+    model call, recommendations and their matching assets. A rerun replaces all rows of that date, or
+    with a filter all rows of that company and date, also those that it no longer yields. Older active
+    recommendations of the run's companies expire. A dry run reads no replies and writes nothing.
     """
-    assets, _ = ingest_assets(raw_assets, company_filter)
-    assets = cut_lineage(assets)
-    counts = assets.agg(F.count(F.lit(1)).alias("a"), F.count_distinct("company_id").alias("c")).first()
+    assets = cut_lineage(ingest_assets(raw_assets, company_filter)[0])
     if dry_run or replies is None:
-        return _metrics(spark, counts["a"], counts["c"], 0, 0)
-
+        counts = assets.agg(F.count(F.lit(1)), F.count_distinct("company_id")).first()
+        return _metrics(spark, *counts, 0, 0)
     snapshot = cut_lineage(risk_feature_snapshot(assets, run_date, keep_all_columns=True))
-    scope = spark.range(1).select(_date(run_date).alias("computed_date"))
-    if company_filter is not None:
-        scope = scope.withColumn("company_id", F.lit(company_filter))
-    for name, rows in (("risk_feature_snapshot", snapshot), ("company_metrics", company_metrics(snapshot))):
-        replace_groups(rows, table_path(spark, name, store), scope, ["computed_date"])
+    return _store_day(spark, snapshot, company_metrics(snapshot), replies, store, run_date, company_filter)
 
-    day_replies = replies.where(F.col("run_date") == _date(run_date)).join(
-        assets.select("company_id").distinct(), "company_id", "left_semi"
-    )
+
+def _store_day(
+    spark: SparkSession, snapshot: DataFrame, metrics: DataFrame, replies: DataFrame, store: str, run_date, company_filter: str | None
+) -> DataFrame:
+    """Store a day's snapshot and metrics, and what the replies to its prompts recommend."""
+    day_replies = replies.where(F.col("run_date") == _date(run_date)).join(snapshot.select("company_id").distinct(), "company_id", "left_semi")
     parsed = cut_lineage(parsed_replies(day_replies))
-    answered = cut_lineage(parsed.select(*REPLY_KEY).distinct())
     recs = cut_lineage(recommendation_validate(recommendation_responses(day_replies, parsed=parsed)))
     linked = cut_lineage(recommendation_assets(recs, spread(snapshot)))
     for name, rows in (
+        ("risk_feature_snapshot", snapshot),
+        ("company_metrics", metrics),
         ("llm_audit_log", llm_audit_log(day_replies, parsed=parsed)),
         ("recommendations", recs),
         ("recommendation_assets", linked),
     ):
-        day = STORED_TABLES[name][0]
-        replace_groups(rows, table_path(spark, name, store), answered.withColumnRenamed("run_date", day), [day])
+        day = "computed_date" if name == "company_metrics" else STORED_TABLES[name][0]
+        scope = spark.range(1).select(_date(run_date).alias(day))
+        if company_filter is not None:
+            scope = scope.withColumn("company_id", F.lit(company_filter))
+        replace_groups(rows, table_path(spark, name, store), scope, [day])
 
     expire_stored(spark, table_path(spark, "recommendations", store), run_date, company_filter)
-    return _metrics(spark, counts["a"], counts["c"], recs.count(), linked.count())
+    counts = snapshot.agg(F.count(F.lit(1)), F.count_distinct("company_id")).first()
+    return _metrics(spark, *counts, recs.count(), linked.count())
 
 
 def expire_stored(spark: SparkSession, path: str, run_date, company_filter: str | None = None) -> None:
@@ -526,15 +531,21 @@ def run_with_model(
     run_date=DEFAULT_RUN_DATE,
     company_filter: str | None = None,
     backoff_seconds: float = 4.0,
+    dry_run: bool = False,
 ) -> DataFrame:
     """The daily run with its model calls: from assets to stored recommendations in one go.
 
     Asks for every prompt that has no usable reply yet, then stores what the day's replies
-    recommend. Returns the counts of ``run_asset_intelligence``.
+    recommend. Returns the counts of ``run_asset_intelligence``. A dry run calls no model and writes
+    nothing.
     """
-    assets = cut_lineage(ingest_assets(raw_assets, company_filter)[0])
-    replies = recommendation_llm_run(spark, assets, store, complete, run_date, backoff_seconds=backoff_seconds)
-    return run_asset_intelligence(spark, raw_assets, replies, store, run_date, company_filter)
+    if dry_run:
+        return run_asset_intelligence(spark, raw_assets, None, store, run_date, company_filter, dry_run=True)
+    assets = ingest_assets(raw_assets, company_filter)[0]
+    snapshot = cut_lineage(risk_feature_snapshot(assets, run_date, keep_all_columns=True))
+    metrics = cut_lineage(company_metrics(snapshot))
+    replies = ask_model(spark, metrics, store, complete, backoff_seconds=backoff_seconds)
+    return _store_day(spark, snapshot, metrics, replies, store, run_date, company_filter)
 
 
 def _metrics(spark: SparkSession, assets: int, companies: int, recs: int, drill: int) -> DataFrame:

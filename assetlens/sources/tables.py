@@ -76,6 +76,9 @@ def replace_groups(rows: DataFrame, path: str, groups: DataFrame, partition_by:
         replace_partitions(rows, path, keys)
         return
     touched = groups.select(*keys).distinct()
+    if set(groups.columns) == set(keys) and not touched.join(rows.select(*keys).distinct(), keys, "left_anti").limit(1).count():
+        replace_partitions(rows, path, keys)
+        return
     inside = stored.join(touched, keys, "left_semi")
     kept = inside.join(groups, groups.columns, "left_anti").select(*stored.columns)
     merged = cut_lineage(kept.unionByName(rows, allowMissingColumns=True))

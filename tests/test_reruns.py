@@ -1,12 +1,14 @@
 """Jobs that store tables, run more than once."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from assetlens.functions.numbers import number
 from assetlens.functions.replies import json_array_items, json_field
 from assetlens.operators.html_tables import table_rows
-from assetlens.operators.inference import Completion
+from assetlens.operators.inference import Completion, store_answers, unanswered
 from assetlens.plans import classification, recommendations as rec
 from assetlens.session import table_path
 from assetlens.sources.tables import read_single_csv, read_table, rewrite_clustered, replace_groups, write_single_csv
@@ -76,6 +78,75 @@ def test_success_after_a_failed_run_is_used(spark, fresh_store):
     assert log.where("user_prompt IS NOT NULL AND parsed_successfully").count() == 5 == log.count()
 
 
+ITEM = '{"title": "t", "recommendation_text": "", "action_label": "", "priority": "LOW", "category": "EOL", "metric_value": 1, "metric_unit": "", "metric_label": "", "filter_definition": {"filters": [{"field": "eol_risk_band", "operator": "=", "value": "EXPIRED"}]}}'
+
+
+def test_rerun_with_changed_assets_replaces_the_day(spark, fresh_store):
+    # A made-up model for the test: one recommendation for each prompt.
+    run = lambda assets: rec.run_with_model(spark, assets, fresh_store, lambda s, u: Completion(f"[{ITEM}]"), backoff_seconds=0)
+    assets = read_table(spark, data_dir("sf0.001"), "assets").where("company_id IS NOT NULL AND serial_number IS NOT NULL")
+    run(assets)
+    before = rows_by_company(spark, fresh_store)
+    gone, changed = sorted(before["company_metrics"])[:2]
+    serial = assets.where(F.col("company_id") == changed).agg(F.min("serial_number")).first()[0]
+    run(assets.where((F.col("company_id") != gone) & ~((F.col("company_id") == changed) & (F.col("serial_number") == serial))))
+    after = rows_by_company(spark, fresh_store)
+    for name in TABLES:
+        others = lambda rows: {c: v for c, v in rows.items() if c not in (gone, changed)}
+        assert gone not in after[name] and others(after[name]) == others(before[name])
+    recommended = spark.read.parquet(table_path(spark, "recommendations", fresh_store))
+    assert recommended.count() == recommended.select("recommendation_id").distinct().count() == 5 * len(after["company_metrics"])
+    run(assets)
+    again = rows_by_company(spark, fresh_store)
+    for name in ("risk_feature_snapshot", "company_metrics", "recommendations", "recommendation_assets"):
+        assert again[name] == before[name]
+    assert {c: v[0] for c, v in again["llm_audit_log"].items()} == {c: v[0] for c, v in before["llm_audit_log"].items()}
+
+
+def test_broken_run_repeats_one_batch_at_most(spark, fresh_store):
+    asked = spark.sparkContext.accumulator(0)
+
+    class PowerCut(BaseException):
+        """Made up for the test: ends a task as a lost machine would."""
+
+    def complete(system_prompt, user_prompt, until=None):
+        asked.add(1)
+        if user_prompt == until:
+            raise PowerCut
+        return f"answer to {user_prompt}"
+
+    path = f"{fresh_store}/replies"
+    prompts = spark.range(60).select(F.lit("s").alias("system_prompt"), F.col("id").cast("string").alias("user_prompt"))
+    prompts = prompts.withColumn("prompt_hash", F.sha2("user_prompt", 256))
+    # A prompt of the last of six batches.
+    last = prompts.where(F.pmod(F.xxhash64("prompt_hash"), F.lit(6)) == 5)
+    stopped, left = last.first().user_prompt, last.count()
+    with pytest.raises(Exception):
+        store_answers(unanswered(prompts, None), path, lambda s, u: complete(s, u, stopped), batch_prompts=10)
+    assert spark.read.parquet(path).count() == 60 - left
+    asked.value = 0
+    store_answers(unanswered(prompts, spark.read.parquet(path)), path, complete, batch_prompts=10)
+    stored = spark.read.parquet(path)
+    assert asked.value == left and stored.count() == stored.select("prompt_hash").distinct().count() == 60
+
+
+def test_dry_run_asks_and_writes_nothing(spark, fresh_store):
+    def complete(system_prompt, user_prompt):
+        raise AssertionError("asked")
+
+    assets = read_table(spark, data_dir("sf0.001"), "assets")
+    counts = rec.run_with_model(spark, assets, fresh_store, complete, dry_run=True)
+    assert {r.metric: r.value > 0 for r in counts.collect()} == {"assets_processed": True, "companies": True, "recommendations": False, "drilldown_rows": False}
+    assert not os.path.exists(os.path.join(fresh_store, "tables"))
+
+
+def test_failed_calls_are_logged_without_prompts(spark):
+    row = ("c", "CEO", "2026-06-30", 1, None, "down", 1, 1, 1, "m", "system", "user")
+    names = "company_id string, persona_code string, run_date string, attempt int, reply_text string, error_message string, tokens_input int, tokens_output int, latency_ms int, model_version string, system_prompt string, user_prompt string"
+    logged = rec.llm_audit_log(spark.createDataFrame([row], names)).first()
+    assert (logged.raw_llm_response, logged.system_prompt, logged.user_prompt, logged.error_message) == ("", "", "", "down")
+
+
 def test_each_classification_run_returns_its_own_names(spark, fresh_store):
     def complete(system_prompt, user_prompt):
         # A made-up model for the test: an answer that names nothing.
