@@ -103,14 +103,20 @@ def _scaled(rank, spec: RankSpec):
     return rank
 
 
+# Rows without a value all have the rank of null. They are joined with it in so many parts.
+NULL_PARTS = 64
+
+
 def _range_ranks(out: DataFrame, base: DataFrame, specs: Sequence[RankSpec], num_ranges: int | None) -> DataFrame:
     """Join each spec's exact ranks, computed from ``base`` by range-partitioned counting, onto ``out``."""
     for i, spec in enumerate(specs):
         keys = spec.by
         ranks = value_percent_ranks(base.select(*keys, spec.value_col), spec.value_col, keys, num_ranges)
         tag = f"_r{i}_"
+        parts = F.when(F.col(spec.value_col).isNull(), F.sequence(F.lit(0), F.lit(NULL_PARTS - 1))).otherwise(F.array(F.lit(0)))
         ranks = ranks.select(
             *[F.col(k).alias(f"{tag}{k}") for k in keys],
+            F.explode(parts).alias(f"{tag}part"),
             F.col(spec.value_col).alias(f"{tag}v"),
             _scaled(percent_rank_expr(), spec).alias(spec.out_col),
         )
@@ -118,7 +124,9 @@ def _range_ranks(out: DataFrame, base: DataFrame, specs: Sequence[RankSpec], num
         # references across such a self-join can resolve to the wrong side.
         left, right = out.alias("_lhs"), ranks.alias("_rhs")
         cond = [F.col(f"_lhs.{k}") == F.col(f"_rhs.{tag}{k}") for k in keys]
-        cond.append(F.col(f"_lhs.{spec.value_col}").eqNullSafe(F.col(f"_rhs.{tag}v")))
+        value = F.col(f"_lhs.{spec.value_col}")
+        part = F.when(value.isNull(), F.pmod(F.xxhash64(*[F.col(f"_lhs.`{c}`") for c in out.columns]), F.lit(NULL_PARTS))).otherwise(0)
+        cond += [value.eqNullSafe(F.col(f"_rhs.{tag}v")), part == F.col(f"_rhs.{tag}part")]
         out = left.join(right, on=cond, how="inner").select("_lhs.*", F.col(f"_rhs.{spec.out_col}"))
     return out
 

@@ -20,6 +20,7 @@ import json
 import os
 import re
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,6 +37,7 @@ from assetlens.functions.rules import (
 )
 from assetlens.operators.inference import Completion, store_answers, unanswered
 from assetlens.operators.joins import bounded_broadcast
+from assetlens.operators.layout import files_read, write_for_lookups
 from assetlens.operators.positions import with_positions
 from assetlens.operators.spread import spread
 from assetlens.plans.assets import ingest_assets
@@ -565,6 +567,26 @@ def clustered_rewrite(spark: SparkSession, store: str) -> DataFrame:
     return spark.createDataFrame(out, "table_name string, rows_before bigint, rows_after bigint")
 
 
+# The stored tables that services look rows up in, and the keys they do it by.
+LOOKUP_KEYS = {
+    "risk_features": ("company_id",),
+    "recommendations": ("company_id", "persona_code"),
+    "recommendation_assets": ("recommendation_id",),
+}
+LOOKUP_FILES = 64
+
+
+def lookup_layout_report(spark: SparkSession, tables: dict[str, DataFrame], store: str, files: int = LOOKUP_FILES) -> DataFrame:
+    """Store each of ``tables`` laid out for all its lookup keys, and report how many files a lookup reads."""
+    report = []
+    for name, keys in LOOKUP_KEYS.items():
+        path = table_path(spark, name, store)
+        write_for_lookups(tables[name], path, keys, files)
+        stored = spark.read.parquet(path)
+        report += [files_read(stored, key).select(F.lit(name).alias("table_name"), F.lit(key).alias("key_column"), "*") for key in keys]
+    return reduce(DataFrame.unionByName, report)
+
+
 def feature_snapshot_upsert(spark: SparkSession, assets: DataFrame, path: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Store ``run_date``'s risk snapshot in a date-partitioned table, replacing that date only."""
     replace_partitions(risk_feature_snapshot(assets, run_date), path, ["computed_date"])
@@ -707,6 +729,14 @@ def query_clustered_rewrite(spark: SparkSession, root: str) -> DataFrame:
     return clustered_rewrite(spark, store)
 
 
+def query_lookup_layout_report(spark: SparkSession, root: str) -> DataFrame:
+    recs = cut_lineage(_validated(spark, root))
+    snapshot = cut_lineage(risk_feature_snapshot(_assets(spark, root), keep_all_columns=True))
+    linked = recommendation_assets(recs, spread(snapshot.drop("computed_date")))
+    tables = {"risk_features": snapshot, "recommendations": recs, "recommendation_assets": linked}
+    return lookup_layout_report(spark, tables, run_store(spark, "lookup-layout"))
+
+
 def query_recommendation_llm_run(spark: SparkSession, root: str) -> DataFrame:
     return recommendation_llm_run(spark, _assets(spark, root), run_store(spark, "recommendation-llm"))
 
