@@ -20,6 +20,7 @@ from urllib.parse import quote
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -160,7 +161,7 @@ class ArchiveWriter:
 
 
 def write_range(batches: Iterator[pd.DataFrame], staging: str, file_bytes: int) -> Iterator[pd.DataFrame]:
-    """Write sorted rows. A row without a page says which response the next page repeats."""
+    """Write sorted rows, whose ids are text. A row without a page says which response the next page repeats."""
     writer, refers, last, copies = None, {}, None, 0
     files = []
     for batch in batches:
@@ -197,10 +198,10 @@ def write_archives(pages: DataFrame, folder: str, *, file_bytes: int = FILE_BYTE
     sizes = cut_lineage(pages.select("page_id", "digest", F.coalesce(F.octet_length("html"), F.lit(0)).cast("long").alias("bytes")))
     starts = np.array(range_starts(sizes, range_bytes), np.int64)
 
-    @F.pandas_udf("int")
-    def range_of(ids: pd.Series) -> pd.Series:
-        known = ids.notna()
-        return pd.Series(np.where(known, np.maximum(0, np.searchsorted(starts, ids.where(known, 0).astype("int64"), "right") - 1), 0))
+    @F.arrow_udf("int")
+    def range_of(ids: pa.Array) -> pa.Array:
+        at = np.searchsorted(starts, ids.fill_null(0).to_numpy(), "right") - 1
+        return pa.array(np.where(ids.is_valid().to_numpy(zero_copy_only=False), np.maximum(0, at), 0), pa.int32())
 
     firsts = cut_lineage(sizes.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("pages")).where("pages > 1"))
     repeats = sizes.join(firsts.select("digest", "first"), "digest").where("page_id > first").distinct()
@@ -214,6 +215,8 @@ def write_archives(pages: DataFrame, folder: str, *, file_bytes: int = FILE_BYTE
     store.create_dir(posixpath.join(root, posixpath.basename(staging)))
     files = (
         dealt.sortWithinPartitions("part", "page_id", "digest", "is_page")
+        # In pandas, whole numbers beside nulls would lose digits.
+        .withColumns({c: F.col(c).cast("string") for c in ("page_id", "refers_to")})
         .mapInPandas(lambda b: write_range(b, staging, file_bytes), "name string, temporary string, records long, bytes long")
         .collect()
     )
@@ -229,6 +232,13 @@ def write_archives(pages: DataFrame, folder: str, *, file_bytes: int = FILE_BYTE
     return manifest
 
 
+def record_rows(rows: list[tuple]) -> pd.DataFrame:
+    """Rows of ``RECORDS``; ids that may be null keep all their digits."""
+    columns = [c.split()[0] for c in RECORDS.split(", ")]
+    values = zip(columns, zip(*rows) if rows else [()] * len(columns))
+    return pd.DataFrame({c: pd.array(v, "Int64") if c in ("page_id", "refers_to") else pd.Series(v, dtype=object) for c, v in values})
+
+
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Records of the archives in the manifest of ``folder``, with digests checked."""
     store, root = fs.FileSystem.from_uri(folder)
@@ -237,7 +247,6 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, root = fs.FileSystem.from_uri(folder)
-        columns = [c.split()[0] for c in RECORDS.split(", ")]
         for name in (n for batch in batches for n in batch["name"]):
             rows, held = [], 0
             with store.open_input_stream(posixpath.join(root, name), compression=None) as file:
@@ -245,9 +254,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                     rows.append(record)
                     held += len(record[-1] or b"")
                     if held > 8 << 20 or len(rows) >= 5_000:
-                        yield pd.DataFrame(rows, columns=columns).astype({"page_id": "Int64", "refers_to": "Int64"})
+                        yield record_rows(rows)
                         rows, held = [], 0
-            yield pd.DataFrame(rows, columns=columns).astype({"page_id": "Int64", "refers_to": "Int64"})
+            yield record_rows(rows)
 
     files = spark.createDataFrame([(i, name) for i, name in enumerate(names)], "file int, name string")
     return files.repartitionById(max(1, len(names)), F.col("file")).select("name").mapInPandas(read, RECORDS)

@@ -183,6 +183,8 @@ def test_written_shards_hold_whole_rows(spark, fresh_store):
 def test_archives_give_back_every_page(spark, fresh_store):
     pages = [(i, f"http://a.example/{i}?q=é\r\nx", f"<p>{i % 40}é" * (i % 7)) for i in range(500)]
     pages += [(2**62, None, None), (None, "u", "<p>no id"), (-(2**62), "u", "<p>3é<p>3é<p>3é"), (600, "u", "twice"), (600, "u", "twice"), (601, "u", "long " * 300_000)]
+    # Ids that floating point can't tell apart.
+    pages += [(2**60 + i, "u", "<p>large id") for i in (7, 3, 1)]
     frame = spark.createDataFrame([(*p, 1) for p in pages], "page_id long, url string, html string, part int").repartition(3)
     folder = f"file://{fresh_store}/archive"
     manifest = warc.write_archives(frame, folder, file_bytes=2_000, range_bytes=5_000)
