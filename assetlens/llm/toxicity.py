@@ -25,8 +25,6 @@ from assetlens.sources.tables import read_table
 
 #: Labelled texts that lexicons, label model and classifier learn from, about.
 TRAINING_TEXTS = 20_000
-#: Terms taken into the lexicons at most, words and word beginnings each.
-MOST_TERMS = 2_000
 #: A term needs this many different neighbourhoods in toxic texts (near copies of a text add none) ...
 LEAST_CONTEXTS = 3
 #: ... and must be this many times as frequent in toxic texts as in clean ones.
@@ -195,7 +193,7 @@ def train_toxicity(
         .withColumn("odds", (F.col("in_toxic") + 0.5) / (toxic + 1) / ((F.col("in_clean") + 0.5) / (clean + 1)))
         .where((F.col("contexts") >= LEAST_CONTEXTS) & (F.col("odds") >= LEAST_ODDS))
     )
-    kept = [r.term for r in counted.orderBy(F.desc("odds"), "term").limit(2 * MOST_TERMS).collect()]
+    kept = [r.term for r in counted.orderBy(F.desc("odds"), "term").collect()]
     voters = Voters({term: i for i, term in enumerate(kept)})
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
