@@ -69,7 +69,10 @@ def add_pairs(counts: np.ndarray, text: str) -> None:
 
 
 class RandomStrings:
-    """Log-likelihood ratio of a token: random string against ordinary identifier."""
+    """Log-likelihood ratio of a token: random string against ordinary identifier.
+
+    Without any known secret to learn from, all characters are equally likely in random strings.
+    """
 
     def __init__(self, counts: np.ndarray):
         self.counts = counts
@@ -80,8 +83,6 @@ class RandomStrings:
         return known[1] - known[0]
 
     def score(self, token: str) -> float:
-        if not self.counts[1].any():
-            return 0.0
         codes = np.frombuffer(token.encode("ascii"), np.uint8)
         return float(self.ratios[codes[:-1], codes[1:]].sum()) / max(1, len(codes) - 1)
 
