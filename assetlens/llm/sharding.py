@@ -15,8 +15,6 @@ from assetlens.sources.tables import read_table
 
 #: Bytes of text in a shard at most.
 SHARD_BYTES = 64 << 20
-#: Bits of the hash that one count looks at: at most 2 ** STEP_BITS rows for each oversized shard.
-STEP_BITS = 10
 HASH_BITS = 63
 
 
@@ -27,32 +25,42 @@ def prefix(depth: int) -> Column:
 def split_shards(sizes: DataFrame, shard_bytes: int) -> list[tuple[int, int, int]]:
     """The directory's shards as (depth, prefix, bytes), from columns hash and bytes.
 
-    Counts come for STEP_BITS further bits at a time, and only for what is still too large. A
-    shard of rows with one and the same hash can't be split and stays above the limit.
+    Cells above the limit are counted by as many further bits as their size needs, so the counts that come
+    back are in proportion to the shards. A shard of rows with one and the same hash can't be split and
+    stays above the limit.
     """
     shards: list[tuple[int, int, int]] = []
-    depth, large = 0, [0]
-    while large:
-        deeper = min(HASH_BITS, depth + STEP_BITS)
-        inside = sizes.where(prefix(depth).isin(large)) if depth else sizes
-        level = {r.cell: r.bytes for r in inside.groupBy(prefix(deeper).alias("cell")).agg(F.sum("bytes").alias("bytes")).collect()}
-        levels = [level]
-        for _ in range(deeper - depth):
-            above: dict[int, int] = {}
-            for cell, size in levels[0].items():
-                above[cell >> 1] = above.get(cell >> 1, 0) + size
-            levels.insert(0, above)
-        waiting, large = [(0, cell) for cell in levels[0]], []
-        while waiting:
-            down, cell = waiting.pop()
-            size = levels[down].get(cell, 0)
-            if size <= shard_bytes or depth + down == HASH_BITS:
-                shards.append((depth + down, cell, size))
-            elif depth + down == deeper:
-                large.append(cell)
-            else:
-                waiting += [(down + 1, 2 * cell), (down + 1, 2 * cell + 1)]
-        depth = deeper
+    total = sizes.agg(F.sum("bytes")).first()[0] or 0
+    waiting = [(0, {0: total})]
+    while waiting:
+        depth, cells = waiting.pop()
+        shards += [(depth, cell, size) for cell, size in cells.items() if size <= shard_bytes or depth == HASH_BITS]
+        large: dict[int, list[int]] = {}
+        for cell, size in cells.items():
+            if size > shard_bytes and depth < HASH_BITS:
+                # One bit more than for an even split.
+                bits = 1 + (-(-size // shard_bytes) - 1).bit_length()
+                large.setdefault(min(HASH_BITS - depth, bits), []).append(cell)
+        for bits, parents in large.items():
+            inside = sizes.where(prefix(depth).isin(parents)) if depth else sizes
+            counts = inside.groupBy(prefix(depth + bits).alias("cell")).agg(F.sum("bytes").alias("bytes")).collect()
+            levels = [{c.cell: c.bytes for c in counts}]
+            for _ in range(bits):
+                above: dict[int, int] = {}
+                for cell, size in levels[0].items():
+                    above[cell >> 1] = above.get(cell >> 1, 0) + size
+                levels.insert(0, above)
+            split, deeper = [(1, 2 * cell + bit) for cell in parents for bit in (0, 1)], {}
+            while split:
+                down, cell = split.pop()
+                size = levels[down].get(cell, 0)
+                if down == bits:
+                    deeper[cell] = size
+                elif size <= shard_bytes:
+                    shards.append((depth + down, cell, size))
+                else:
+                    split += [(down + 1, 2 * cell), (down + 1, 2 * cell + 1)]
+            waiting.append((depth + bits, deeper))
     return sorted(shards, key=lambda s: s[1] << (HASH_BITS - s[0]))
 
 

@@ -171,6 +171,24 @@ def test_shards_fit_and_hold_every_row(spark):
     assert sharding.with_shards(frame.where("false")).count() == 0
 
 
+def shards_by_rule(rows, shard_bytes, depth=0, cell=0):
+    """Split whatever is too large in two, one bit at a time."""
+    size = sum(b for _, b in rows)
+    if size <= shard_bytes or depth == sharding.HASH_BITS:
+        return [(depth, cell, size)]
+    bit = sharding.HASH_BITS - depth - 1
+    halves = [[r for r in rows if r[0] >> bit & 1 == half] for half in (0, 1)]
+    return [s for half in (0, 1) for s in shards_by_rule(halves[half], shard_bytes, depth + 1, 2 * cell + half)]
+
+
+@pytest.mark.parametrize("shard_bytes", [10, 300, 10**6])
+def test_directory_splits_only_what_is_too_large(spark, shard_bytes):
+    rng = random.Random(4)
+    rows = [(rng.getrandbits(63), rng.randrange(60)) for _ in range(700)] + [(12345, 400), (12345, 30), (12346, 30)]
+    found = sharding.split_shards(spark.createDataFrame(rows, "hash long, bytes long").cache(), shard_bytes)
+    assert found == shards_by_rule(rows, shard_bytes)
+
+
 def test_written_shards_hold_whole_rows(spark, fresh_store):
     rows = [(i % 300 or None, f"text {i} " * 9, f"source {i}") for i in range(900)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
