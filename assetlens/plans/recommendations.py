@@ -41,6 +41,7 @@ from assetlens.operators.layout import files_read, write_for_lookups
 from assetlens.operators.positions import with_positions
 from assetlens.operators.spread import spread
 from assetlens.plans.assets import ingest_assets
+from assetlens.plans.history import assets_as_of
 from assetlens.plans.intelligence import (
     DEFAULT_RUN_DATE,
     company_metrics,
@@ -89,6 +90,9 @@ MAX_BROADCAST_REPLY_KEYS = 2_000_000
 # Matched assets above which one recommendation is ranked without a single-task window.
 HOT_RECOMMENDATION_ROWS = 1_000_000
 
+# First of the two dates that progress is reported between.
+DEFAULT_FROM_DATE = "2026-06-24"
+
 REPLY_KEY = ("company_id", "persona_code", "run_date")
 DRILLDOWN_COLUMNS = ("serial_number", "asset_name", "metric_value", "metric_col_name", "sort_rank")
 
@@ -318,6 +322,30 @@ def recommendation_assets(
     )
 
 
+def recommendation_progress(recommendations: DataFrame, assets: DataFrame, from_date=DEFAULT_FROM_DATE, to_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """How many of each recommendation's assets were resolved, remain or came on between two dates.
+
+    Each date has its own snapshot, of the newest record of every asset up to then. ``added_new`` counts the
+    assets that came on and had no record on the first date.
+    """
+    found = []
+    for day, when in ((from_date, "before"), (to_date, "after")):
+        snapshot = cut_lineage(risk_feature_snapshot(assets_as_of(assets, day), day, keep_all_columns=True).drop("computed_date"))
+        found.append(matching_assets(recommendations, spread(snapshot)).select("recommendation_id", "company_id", "serial_number", F.lit(when).alias("at")))
+        if when == "before":
+            known = snapshot.select("company_id", "serial_number", F.lit(True).alias("known"))
+    both = found[0].unionByName(found[1]).groupBy("recommendation_id", "company_id", "serial_number")
+    both = both.agg(F.bool_or(F.col("at") == "before").alias("before"), F.bool_or(F.col("at") == "after").alias("after"))
+    before, after = F.col("before"), F.col("after")
+    counts = both.join(known, ["company_id", "serial_number"], "left").groupBy("recommendation_id").agg(
+        F.count_if(before).alias("matched_before"), F.count_if(after).alias("matched_after"), F.count_if(before & after).alias("remaining"),
+        F.count_if(before & ~after).alias("resolved"), F.count_if(after & ~before).alias("added"),
+        F.count_if(after & ~before & F.col("known").isNull()).alias("added_new"),
+    )
+    keys = ["recommendation_id", "company_id", "persona_code", "computed_date", "item_pos"]
+    return recommendations.select(*keys).join(counts, "recommendation_id", "left").fillna(0, [c for c in counts.columns if c != "recommendation_id"])
+
+
 def recommendation_asset_counts(recommendations: DataFrame, linked: DataFrame) -> DataFrame:
     counts = linked.groupBy("recommendation_id").agg(F.count(F.lit(1)).alias("_n"))
     return recommendations.select("recommendation_id").join(counts, "recommendation_id", "left").select(
@@ -513,16 +541,24 @@ def _store_day(
 
 
 def expire_stored(spark: SparkSession, path: str, run_date, company_filter: str | None = None) -> None:
-    """Expire stored recommendations; only dates that still have active ones are rewritten."""
+    """Expire what is older than ``run_date`` or than the company's newest recommendations.
+
+    So a day that is run late doesn't stay active beside newer ones. Only dates with rows to expire are rewritten.
+    """
     stored = read_stored(spark, path)
     if stored is None:
         return
-    older = stored.where((F.col("status") == ACTIVE) & (F.col("computed_date") < _date(run_date)))
+    newest = bounded_broadcast(stored.groupBy("company_id").agg(F.max("computed_date").alias("_newest")))
+    until = F.greatest(_date(run_date), "_newest")
+    stored = stored.join(newest, "company_id").withColumn("_expired", (F.col("status") == ACTIVE) & (F.col("computed_date") < until))
+    older = stored.where("_expired")
     if company_filter is not None:
         older = older.where(F.col("company_id") == company_filter)
     dates = cut_lineage(older.select("computed_date").distinct())
+    expired = F.col("_expired") if company_filter is None else F.col("_expired") & (F.col("company_id") == company_filter)
     changed = stored.join(F.broadcast(dates), "computed_date", "left_semi")
-    replace_partitions(cut_lineage(expire_recommendations(changed, run_date, company_filter)), path, ["computed_date"])
+    changed = changed.withColumn("status", F.when(expired, EXPIRED).otherwise(F.col("status"))).drop("_newest", "_expired")
+    replace_partitions(cut_lineage(changed), path, ["computed_date"])
 
 
 def run_with_model(
@@ -655,6 +691,10 @@ def query_recommendation_asset_counts(spark: SparkSession, root: str) -> DataFra
     return recommendation_asset_counts(recs, _linked(spark, root, recs))
 
 
+def query_recommendation_progress(spark: SparkSession, root: str) -> DataFrame:
+    return recommendation_progress(cut_lineage(_validated(spark, root)), cut_lineage(_assets(spark, root)))
+
+
 def query_expire_recommendations(spark: SparkSession, root: str) -> DataFrame:
     stored = _validated(spark, root)
     return expire_recommendations(stored, DEFAULT_RUN_DATE).select("recommendation_id", "company_id", "computed_date", "status")

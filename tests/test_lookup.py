@@ -1,10 +1,12 @@
 import pytest
+from pyspark.sql import functions as F
 
+from assetlens.operators.neighbours import with_running_sums
 from assetlens.plans import lookup
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 
-NAMES = ["ci_request_dedup", "ci_health_resolve", "ci_health_lookup_run"]
+NAMES = ["ci_request_dedup", "ci_health_resolve", "ci_health_lookup_run", "ci_answer_recheck"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -42,3 +44,20 @@ def test_all_five_outcomes(spark):
     assert got[(1, "Z")].status == "not_available"
     assert got[(2, None)].status == "INVALID_REQUEST"
     assert len(got) == 6
+
+
+def test_lookups_leave_bucketed_scores_in_place(spark, fresh_store):
+    root = data_dir("sf0.01")
+    requests, scores = lookup._requests(spark, root), lookup._scores(spark, root)
+    stored = lookup.store_scores(scores, "stored_scores", f"{fresh_store}/scores", 8)
+    plan = lookup.ci_health_resolve(stored)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    columns = ["request_id", "ci_id", "status", "score_status", "health_score", "total_active_records"]
+    answers = lambda s: sorted(map(str, lookup.ci_health_lookup(requests, s).select(*columns).withColumn("health_score", F.round("health_score", 6)).collect()))
+    assert answers(stored) == answers(scores)
+
+
+def test_running_counts_cross_ranges(spark):
+    rows = spark.range(300).select((F.col("id") % 3).alias("k"), F.floor(F.col("id") / 6).alias("t"), F.lit(1).alias("n"))
+    found = with_running_sums(rows, ["k"], "t", ["n"], num_ranges=13).distinct().collect()
+    assert {(r.k, r.t): r.n for r in found} == {(k, t): 2 * (t + 1) for k in range(3) for t in range(50)} and len(found) == 150

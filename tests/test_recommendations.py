@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from assetlens.plans import intelligence, recommendations as rec
 from assetlens.plans.assets import load_assets
+from assetlens.plans.history import assets_as_of
+from assetlens.plans.intelligence import risk_feature_snapshot
 from tests.conftest import data_dir
 
 KEYS = ["title", "recommendation_text", "action_label", "priority", "category",
@@ -302,3 +304,25 @@ def test_link_paths_agree(spark, monkeypatch):
     assert shuffled.exceptAll(base).count() == 0 and base.exceptAll(shuffled).count() == 0
     big = base.groupBy("recommendation_id").count().where("count > 50").count()
     assert big > 0
+
+
+def test_progress_agrees_with_both_snapshots(spark):
+    assets = load_assets(spark, data_dir("sf0.01")).cache()
+    recs = rec._validated(spark, data_dir("sf0.01")).cache()
+    progress = {r.recommendation_id: r for r in rec.recommendation_progress(recs, assets, "2026-06-22", "2026-06-27").collect()}
+    assert len(progress) == recs.count()
+    matched = []
+    for day in ("2026-06-22", "2026-06-27"):
+        snapshot = risk_feature_snapshot(assets_as_of(assets, day), keep_all_columns=True).drop("computed_date")
+        matched.append({(r.recommendation_id, r.serial_number) for r in rec.matching_assets(recs, snapshot).collect()})
+    known = {(r.company_id, r.serial_number) for r in assets_as_of(assets, "2026-06-22").collect()}
+    sets = [{}, {}]
+    for side, pairs in zip(sets, matched):
+        for recommendation, serial in pairs:
+            side.setdefault(recommendation, set()).add(serial)
+    for key, row in progress.items():
+        before, after = (side.get(key, set()) for side in sets)
+        new = {s for s in after - before if (row.company_id, s) not in known}
+        counts = (len(before), len(after), len(before & after), len(before - after), len(after - before), len(new))
+        assert (row.matched_before, row.matched_after, row.remaining, row.resolved, row.added, row.added_new) == counts
+    assert any(r.resolved for r in progress.values()) and any(r.added_new for r in progress.values())
