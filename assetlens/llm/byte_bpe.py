@@ -218,6 +218,7 @@ def with_tokens(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text",
     """``docs`` with a struct column ``into``: token ids, and the byte of the text where each begins.
 
     Null counts as empty text, which has no tokens. Nothing in a text is a special token.
+    Any column called ``into`` before is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 

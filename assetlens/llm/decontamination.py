@@ -158,7 +158,7 @@ def with_benchmark_hits(
 
     A null or empty text has no words and no hits. Repeated items and items with equal texts
     are all reported; an item without an id marks words but is not listed. Other columns of
-    ``docs`` are kept as they are.
+    ``docs`` are kept as they are, but any column called ``into`` before is replaced.
     """
     spark = docs.sparkSession
     total = benchmark.agg(F.sum(F.length(item_text))).first()[0] or 0

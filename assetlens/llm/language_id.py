@@ -165,6 +165,7 @@ def with_language(docs: DataFrame, filters: list[LanguageFilters], *, text: str
     The score is the part of the text's trigrams that the language contains. A text that is null
     or has no letter is ``und`` with score 0, as is every text if no language was learned.
     Equal counts go to the language with more labelled texts. No row moves between tasks.
+    Any column called ``into`` before is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(filters)
     names = [name for f in filters for name in f.languages]

@@ -3,7 +3,7 @@
 Only hashes of lines are sorted, never texts. They are dealt out by ranges of (hash, document),
 so a line that millions of documents share spreads over many tasks, and each task streams its
 rows in order and passes on what is not a first occurrence. The result per document is a
-compressed bitmap of the lines to keep, which is applied to the text where it lies.
+compressed bitmap of the lines to drop, which is then joined with its text.
 """
 
 from __future__ import annotations
@@ -138,6 +138,7 @@ def with_kept_lines(
     A line of ``least_chars`` characters or more that at least two documents hold stays only in
     the document with the smallest id, with all its repeats there. Null counts as empty text,
     which is one empty line. Rows without an id keep all lines and take none from others.
+    Any column called ``into`` before is replaced.
     """
     doc, content, dropped = (free_name(docs, c) for c in ("line_doc", "line_content", "line_dropped"))
     bitmaps = repeated_lines(docs, key=key, text=text, least_chars=least_chars).toDF(doc, content, dropped)

@@ -120,6 +120,7 @@ def with_secrets(docs: DataFrame, model: RandomStrings, *, text: str = "text", i
 
     Spans are in order of start, then of kind as in KINDS. Spans of different known forms may
     overlap; a random token is reported only apart from them. Null counts as empty text.
+    Any column called ``into`` before is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

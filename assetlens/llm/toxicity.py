@@ -216,6 +216,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, *, text: str = "text",
     """``docs`` with a column ``into``: the probability from 0 to 1 that a text is toxic.
 
     A null text scores like an empty one. No row moves between tasks.
+    Any column called ``into`` before is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
