@@ -30,6 +30,9 @@ def test_health_run_writes_tables_and_reruns(spark, fresh_store):
     linked = spark.read.parquet(f"{fresh_store}/tables/bucket_linkback")
     rows = spark.read.parquet(f"{fresh_store}/tables/asset_bucket_rows")
     assert linked.count() == rows.count()
+    labels = ["company_id", "serial_number", "eol_urgency", "eosa_urgency", "eos_urgency", "contract_urgency"]
+    stored = spark.read.parquet(f"{fresh_store}/tables/asset_health_features").select(*labels)
+    assert sorted(map(str, stored.collect())) == sorted(map(str, health.query_urgency_buckets(spark, root).select(*labels).collect()))
 
 
 def test_narratives_use_the_model_and_fall_back_on_failure(spark):
