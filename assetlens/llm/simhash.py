@@ -3,8 +3,8 @@
 Equal fingerprints become one entry first, so copies cost nothing. The entries form a trie over
 their 64 bits. A self-join walks pairs of trie nodes from the root, adds up the bits in which the
 two paths differ, and leaves a pair as soon as that number exceeds the allowed distance. The top of
-the trie is walked once over counts, which deals the node pairs out as tasks of bounded size; each
-task walks on below. A task returns only as many links as connect its entries.
+the trie, down to nodes of bounded size, is walked once and deals the pairs of such nodes out as
+tasks; each task walks on below. A task returns only as many links as connect its entries.
 """
 
 from __future__ import annotations
@@ -19,15 +19,18 @@ from pyspark.sql import functions as F
 
 from assetlens.llm.components import smallest_reachable
 from assetlens.llm.frames import free_name
+from assetlens.llm.sharding import split_shards
 from assetlens.session import cut_lineage
 from assetlens.sources.tables import read_table
 
 SHINGLE_WORDS = 3
 MOST_BITS = 2
-#: Fingerprint bits that the top of the trie has: at most 2 ** TOP_BITS counts reach the driver.
-TOP_BITS = 16
-#: Entries below a trie node that one task takes whole.
+#: Entries below a trie node that one task takes whole ...
 NODE_ENTRIES = 200_000
+#: ... or more, if this part of all entries is more: it bounds the node pairs that the driver lists.
+NODE_PART = 20_000
+#: Fingerprints with more than this part of all rows are joined by broadcast; there are fewer of them.
+HOT_PART = 1_000
 #: Node pairs that a task holds at a time.
 PAIRS_AT_ONCE = 1_000_000
 SEED = 42
@@ -65,54 +68,15 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     return hashed(text)
 
 
-def deal_node_pairs(counts: np.ndarray, most_bits: int, most_entries: int) -> tuple[np.ndarray, list[tuple[int, int]]]:
-    """Walk node pairs over the top of the trie, where ``counts`` has the entries of each leaf.
-
-    Returns the node that each leaf belongs to, and the pairs of nodes to join. A node is split
-    while it has more than ``most_entries`` entries.
-    """
-    bits = len(counts).bit_length() - 1
-    sums = [counts]
-    while len(sums[0]) > 1:
-        sums.insert(0, sums[0].reshape(-1, 2).sum(axis=1))
-    whole = lambda depth, node: depth == bits or sums[depth][node] <= most_entries
-    node_of = np.zeros(len(counts), np.int32)
-    numbers: dict[tuple[int, int], int] = {}
-
-    def number(depth: int, node: int) -> int:
-        if (depth, node) not in numbers:
-            numbers[depth, node] = len(numbers)
-            node_of[node << (bits - depth) : (node + 1) << (bits - depth)] = numbers[depth, node]
-        return numbers[depth, node]
-
-    pairs = []
-    # Depth and prefix of two nodes, and the bits in which their common length differs. A node that
-    # isn't split stays while the other one goes deeper.
-    waiting = [(0, 0, 0, 0)]
-    while waiting:
-        depth, one, depth2, other = waiting.pop()
-        if not sums[depth][one] or not sums[depth2][other]:
-            continue
-        common = min(depth, depth2)
-        if ((one >> (depth - common)) ^ (other >> (depth2 - common))).bit_count() > most_bits:
-            continue
-        if whole(depth, one) and whole(depth2, other):
-            pairs.append((number(depth, one), number(depth2, other)))
-        elif (depth, one) == (depth2, other):
-            low, high = (depth + 1, 2 * one), (depth + 1, 2 * one + 1)
-            waiting += [(*low, *low), (*low, *high), (*high, *high)]
-        elif whole(depth2, other) or not whole(depth, one) and depth <= depth2:
-            waiting += [(depth + 1, 2 * one + bit, depth2, other) for bit in (0, 1)]
-        else:
-            waiting += [(depth, one, depth2 + 1, 2 * other + bit) for bit in (0, 1)]
-    return node_of, pairs
-
-
-def close_pairs(a: np.ndarray, b: np.ndarray | None, most_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def close_pairs(
+    a: np.ndarray, b: np.ndarray | None, most_bits: int, depths: np.ndarray | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions of entries that differ in ``most_bits`` bits or fewer, by a walk over node pairs.
 
     ``a`` and ``b`` are sorted distinct fingerprints; without ``b``, ``a`` is joined with itself. A
-    trie node is a range of positions whose fingerprints begin alike.
+    trie node is a range of positions whose fingerprints begin alike. With ``depths``, the entries of
+    ``a`` are themselves nodes that begin at these fingerprints, none inside another; two of them are
+    compared in the bits that both have.
     """
     own = b is None
     b = a if own else b
@@ -125,7 +89,10 @@ def close_pairs(a: np.ndarray, b: np.ndarray | None, most_bits: int) -> Iterator
             continue
         single = (nodes[1] - nodes[0] == 1) & (nodes[3] - nodes[2] == 1)
         i, j = nodes[0, single], nodes[2, single]
-        close = np.bitwise_count(a[i] ^ b[j]) <= most_bits
+        differing = a[i] ^ b[j]
+        if depths is not None:
+            differing >>= (64 - np.minimum(depths[i], depths[j])).astype(np.uint64)
+        close = np.bitwise_count(differing) <= most_bits
         if own:
             close &= i != j
         if close.any():
@@ -137,16 +104,22 @@ def close_pairs(a: np.ndarray, b: np.ndarray | None, most_bits: int) -> Iterator
         above = np.uint64((1 << 64) - (1 << (63 - depth)))
         middle = np.searchsorted(a, a[low] & above | bit)
         middle2 = np.searchsorted(b, b[low2] & above | bit)
+        compared = np.ones(len(low), np.int64)
+        if depths is not None:
+            # An entry that ends here goes along with both halves of the other node.
+            ended, ended2 = depths[low] <= depth, depths[low2] <= depth
+            middle, middle2 = np.where(ended, past, middle), np.where(ended2, past2, middle2)
+            compared[ended | ended2] = 0
         same = own & (low == low2)
         below = []
         for first, last, first2, last2, differ in (
             (low, middle, low2, middle2, 0),
             (middle, past, middle2, past2, 0),
-            (low, middle, middle2, past2, 1),
-            (middle, past, low2, middle2, 1),
+            (low, middle, middle2, past2, compared),
+            (middle, past, low2, middle2, compared),
         ):
             fits = (first < last) & (first2 < last2) & (errors + differ <= most_bits)
-            if differ and first is middle:
+            if differ is compared and first is middle:
                 fits &= ~same
             below.append(np.stack([first, last, first2, last2, errors + differ])[:, fits])
         waiting.append((depth + 1, np.concatenate(below, axis=1)))
@@ -182,37 +155,53 @@ def connecting_links(entries: pd.DataFrame, most_bits: int) -> pd.DataFrame:
     return pd.DataFrame({"one": firsts[hung], "other": firsts[roots[hung]]})
 
 
+def trie_nodes(entries: DataFrame, most_entries: int) -> tuple[np.ndarray, np.ndarray]:
+    """First possible fingerprint and depth of the trie nodes that share out all entries, in order.
+
+    A node is split, at any depth, while it has more than ``most_entries`` entries.
+    """
+    # All bits but the last, and a size of one for each entry.
+    sizes = entries.select(F.shiftrightunsigned("bits", 1).alias("hash"), F.lit(1).cast("long").alias("bytes"))
+    nodes = [(cell << (64 - depth), depth) for depth, cell, size in split_shards(sizes, most_entries) if size]
+    return np.array([n[0] for n in nodes], np.uint64), np.array([n[1] for n in nodes], np.int64)
+
+
+def deal_node_pairs(lows: np.ndarray, depths: np.ndarray, most_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The tasks of each trie node: one for each node that can hold close entries, itself included.
+
+    Node ``i`` has the rows from ``starts[i]`` to ``starts[i + 1]`` of the second array: a task, and the
+    node's side in it (0, 1, or 2 where it is joined with itself).
+    """
+    own = np.arange(len(lows))
+    found = list(close_pairs(lows, None, most_bits, depths))
+    one, other = (np.concatenate([own[:0], *(pair[k] for pair in found)]) for k in (0, 1))
+    task = len(own) + np.arange(len(one))
+    node = np.concatenate([own, one, other])
+    rows = np.stack([np.concatenate([own, task, task]), np.repeat([2, 0, 1], [len(own), len(one), len(one)])], axis=1)
+    order = np.argsort(node, kind="stable")
+    return np.searchsorted(node[order], np.arange(len(own) + 1)), rows[order]
+
+
 def close_links(entries: DataFrame, most_bits: int = MOST_BITS, node_entries: int = NODE_ENTRIES) -> DataFrame:
     """Links between the ``first`` of entries whose ``bits`` differ in at most ``most_bits``.
 
     The links connect whatever a chain of close fingerprints connects.
     """
-    spark = entries.sparkSession
-    leaf = F.shiftrightunsigned("bits", 64 - TOP_BITS).cast("int")
-    counts = np.zeros(1 << TOP_BITS, np.int64)
-    for row in entries.groupBy(leaf.alias("leaf")).count().collect():
-        counts[row["leaf"]] = row["count"]
+    total = entries.count()
     # Small inputs are split as well, so that many tasks share the walk.
-    node_of, pairs = deal_node_pairs(counts, most_bits, min(node_entries, max(1_000, int(counts.sum()) // 16)))
-    tasks: dict[int, list[tuple[int, int]]] = {}
-    for task, (one, other) in enumerate(pairs):
-        tasks.setdefault(one, []).append((task, 2 if one == other else 0))
-        if one != other:
-            tasks.setdefault(other, []).append((task, 1))
-    nodes = sorted(tasks)
-    starts = np.cumsum([0, *(len(tasks[n]) for n in nodes)])
-    flat = np.array([t for n in nodes for t in tasks[n]], np.int64).reshape(-1, 2)
-    shared = spark.sparkContext.broadcast((node_of, starts, flat))
+    most_entries = max(min(node_entries, max(1_000, total // 16)), total // NODE_PART)
+    lows, depths = trie_nodes(entries, most_entries)
+    shared = entries.sparkSession.sparkContext.broadcast((lows, *deal_node_pairs(lows, depths, most_bits)))
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        node_of, starts, flat = shared.value
+        lows, starts, tasks = shared.value
         for batch in batches:
             bits = batch["bits"].to_numpy()
-            node = node_of[bits.view(np.uint64) >> np.uint64(64 - TOP_BITS)]
+            node = np.searchsorted(lows, bits.view(np.uint64), side="right") - 1
             times = starts[node + 1] - starts[node]
             row = np.repeat(np.arange(len(bits)), times)
             at = np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times) + starts[node][row]
-            yield pd.DataFrame({"task": flat[at, 0], "side": flat[at, 1], "bits": bits[row], "first": batch["first"].to_numpy()[row]})
+            yield pd.DataFrame({"task": tasks[at, 0], "side": tasks[at, 1], "bits": bits[row], "first": batch["first"].to_numpy()[row]})
 
     dealt = entries.select("bits", "first").mapInPandas(deal, "task long, side long, bits long, first long")
     return dealt.groupBy("task").applyInPandas(lambda x: connecting_links(x, most_bits), "one long, other long")
@@ -228,15 +217,23 @@ def near_duplicate_groups(
     linked like any other. Rows that repeat an id are all returned. A row without an id links
     nothing; it takes the smallest id with its fingerprint's group, or null.
     """
-    marked = cut_lineage(docs.select(F.col(key), fingerprint(F.col(text), shingle_words).alias("bits")))
-    entries = cut_lineage(
-        marked.where(F.col(key).isNotNull()).groupBy("bits").agg(F.min(F.col(key).cast("long")).alias("first"))
-    )
-    roots = smallest_reachable(close_links(entries, most_bits), "one", "other")
+    marked = docs.select(F.col(key).alias("id"), fingerprint(F.col(text), shingle_words).alias("bits"))
+    return with_components(marked, most_bits).select(F.col("id").alias(key), F.col("bits").alias("fingerprint"), "component_id")
+
+
+def with_components(marked: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
+    """``marked``, which has columns id and bits, with the ``component_id`` of each row."""
+    marked = cut_lineage(marked)
+    entries = cut_lineage(marked.groupBy("bits").agg(F.min(F.col("id").cast("long")).alias("first"), F.count("*").alias("copies")))
+    roots = smallest_reachable(close_links(entries.where("first IS NOT NULL"), most_bits), "one", "other")
     groups = cut_lineage(
-        entries.join(roots.toDF("first", "root"), "first", "left").select("bits", F.coalesce("root", "first").alias("component_id"))
+        entries.join(roots.toDF("first", "root"), "first", "left").select("bits", "copies", F.coalesce("root", "first").alias("component_id"))
     )
-    return marked.join(groups, "bits", "left").select(key, F.col("bits").alias("fingerprint"), "component_id")
+    # Rows of a frequent fingerprint stay where they are; the others are joined by fingerprint.
+    often = F.col("copies") > marked.count() // HOT_PART
+    hot, rest = F.broadcast(groups.where(often).drop("copies")), groups.where(~often).drop("copies")
+    others = marked.join(hot.select("bits"), "bits", "left_anti")
+    return marked.join(hot, "bits").unionByName(others.join(rest, "bits"))
 
 
 def query_simhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -249,12 +246,13 @@ def query_simhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest id.
 
-    Rows that repeat both id and fingerprint are one document and stay together. If an id comes
+    Rows that repeat both id and text are one document and stay together. If an id comes
     with different texts, each is judged by itself. A row without an id goes if its fingerprint's
     group has one with an id, and stays otherwise.
     """
-    later, later_bits, bits = (free_name(docs, c) for c in ("later_id", "later_bits", "own_bits"))
-    groups = near_duplicate_groups(docs, key=key, text=text).where(~F.col(key).eqNullSafe(F.col("component_id")))
-    gone = groups.select(F.col(key).alias(later), F.col("fingerprint").alias(later_bits)).distinct()
-    same = F.col(key).eqNullSafe(F.col(later)) & (F.col(bits) == F.col(later_bits))
-    return docs.withColumn(bits, fingerprint(F.col(text))).join(gone, same, "left_anti").drop(bits)
+    later, later_content = free_name(docs, "later_id"), free_name(docs, "later_content")
+    content = F.xxhash64(F.col(text))
+    marked = docs.select(F.col(key).alias("id"), content.alias("content"), fingerprint(F.col(text)).alias("bits"))
+    gone = with_components(marked).where(~F.col("id").eqNullSafe(F.col("component_id")))
+    gone = gone.select(F.col("id").alias(later), F.col("content").alias(later_content)).distinct()
+    return docs.join(gone, F.col(key).eqNullSafe(F.col(later)) & (content == F.col(later_content)), "left_anti")

@@ -94,6 +94,39 @@ def test_trie_join_connects_what_is_close(spark, node_entries):
     assert found == set(linked)
 
 
+def test_crowded_trie_nodes_are_split_at_any_depth(spark):
+    rng = random.Random(3)
+    # Most fingerprints share their first 40 bits.
+    prints = sorted({0xABCDEF1234 << 24 | rng.getrandbits(24) for _ in range(3000)} | {rng.getrandbits(64) for _ in range(300)})
+    signed = [p - (1 << 64) if p >> 63 else p for p in prints]
+    lows, depths = simhash.trie_nodes(spark.createDataFrame([(p,) for p in signed], "bits long"), 50)
+    held = Counter((np.searchsorted(lows, np.array(prints, np.uint64), side="right") - 1).tolist())
+    assert max(held.values()) <= 50 and len(held) == len(lows) and depths.max() > 40
+    assert all(prints[i] >> 64 - d == int(lows[n]) >> 64 - d for n, d in enumerate(depths.tolist()) for i in [sum(held[m] for m in range(n))])
+    starts, tasks = simhash.deal_node_pairs(lows, depths, 2)
+    members = defaultdict(list)
+    for node in range(len(lows)):
+        for task, side in tasks[starts[node] : starts[node + 1]].tolist():
+            members[task].append((node, side))
+    common = lambda i, j: 64 - min(depths.tolist()[i], depths.tolist()[j])
+    expected = {(i, j) for i in range(len(lows)) for j in range(i + 1) if ((int(lows[i]) ^ int(lows[j])) >> common(i, j)).bit_count() <= 2}
+    found = [tuple(sorted((n for n, _ in m), reverse=True)) if len(m) > 1 else (m[0][0],) * 2 for m in members.values()]
+    assert sorted(found) == sorted(expected)
+    assert all(sorted(side for _, side in m) in ([2], [0, 1]) for m in members.values())
+
+
+def test_frequent_fingerprints_join_like_others(spark):
+    # Half of all rows are one text; some copies have no id.
+    texts = ["the same text again"] * 1500 + [f"text {i} of its own {i * i}" for i in range(750)] * 2
+    docs = spark.createDataFrame([(None if i % 500 == 7 else i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = simhash.near_duplicate_groups(docs, most_bits=0).collect()
+    first = {}
+    for i, t in enumerate(texts):
+        if i % 500 != 7:
+            first.setdefault(fingerprint_by_rule(t), i)
+    assert Counter((r.doc_id, r.component_id) for r in rows) == Counter((None if i % 500 == 7 else i, first[fingerprint_by_rule(t)]) for i, t in enumerate(texts))
+
+
 def test_components_of_chains_and_stars(spark):
     rng = random.Random(2)
     names = rng.sample(range(10**9), 400)
