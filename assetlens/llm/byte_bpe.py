@@ -14,7 +14,7 @@ import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, cached_property
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assetlens.llm.frames import text_blocks
+from assetlens.llm.frames import text_blocks, text_parts
 from assetlens.sources.tables import read_table
 
 #: Pieces whose tokens one Python process remembers.
@@ -197,7 +197,14 @@ class Vocabulary:
         return MergedPieces(self.ranks)
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """Token ids of each text."""
+        """Token ids of each text. Long texts are scanned in parts: a piece always begins where they are cut."""
+        whole = [text_parts(t) for t in texts]
+        encoded = self.encode_parts([p for t in whole for p in t])
+        for parts in whole:
+            found = list(islice(encoded, len(parts)))
+            yield found[0] if len(found) == 1 else np.concatenate(found)
+
+    def encode_parts(self, texts: list[str]) -> Iterator[np.ndarray]:
         merged = self.merged
         for block in text_blocks(texts):
             part = texts[block]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 #: Characters of text that one round of vectorised work holds in memory at a time.
 BLOCK_CHARS = 1_000_000
+WORD_END = re.compile(r"\S[ \t\n]")
 
 
 def free_name(df: DataFrame, wanted: str) -> str:
@@ -31,6 +33,18 @@ def text_blocks(texts: Sequence[str], chars: int = BLOCK_CHARS) -> Iterator[slic
         yield slice(start, len(texts))
 
 
+def text_parts(text: str, chars: int = BLOCK_CHARS) -> list[str]:
+    """``text`` cut into parts of ``chars`` characters or a little more, always between a word and white space.
+
+    A longer run without a space, tab or line feed stays whole.
+    """
+    parts, start = [], 0
+    while len(text) - start > chars and (end := WORD_END.search(text, start + chars - 1)):
+        parts.append(text[start : end.start() + 1])
+        start = end.start() + 1
+    return [*parts, text[start:]]
+
+
 def share_by_hash(key: Column, share: float) -> Column:
     """True for about ``share`` of the keys, the same ones on every run."""
     return F.pmod(F.xxhash64(key), F.lit(1_000_000)) < F.lit(int(min(1.0, share) * 1_000_000))

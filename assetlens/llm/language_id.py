@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assetlens.llm.frames import free_name, held_out, text_blocks
+from assetlens.llm.frames import free_name, held_out, text_blocks, text_parts
 from assetlens.session import cut_lineage
 from assetlens.sources.tables import read_table
 
@@ -85,16 +85,34 @@ class LanguageFilters:
             found = found & self.slots[slot_of(grams, factor, bits)]
         return found
 
-    def counts(self, grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Trigrams of each text (rows) in each language (columns), corrected for false positives."""
-        found, totals = self.containing(grams), np.diff(bounds)
-        out = np.empty((len(totals), len(self.languages)))
-        for i, rate in enumerate(self.false_rates):
+    def hits(self, grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Trigrams of each text (rows) that the filter finds in each language (columns)."""
+        found = self.containing(grams)
+        out = np.empty((len(bounds) - 1, len(self.languages)), np.int64)
+        for i in range(len(self.languages)):
             ones = np.concatenate([[0], np.cumsum(found >> found.dtype.type(i) & found.dtype.type(1), dtype=np.int64)])
-            out[:, i] = np.maximum(0, (np.diff(ones[bounds]) - totals * rate) / (1 - min(rate, 0.999)))
+            out[:, i] = np.diff(ones[bounds])
         return out
 
 
+def count_in_languages(filters: list[LanguageFilters], texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Trigrams of each text in each language, corrected for false positives, and all its trigrams.
+
+    Long texts are read in parts, so memory depends on the longest word, not on the longest text.
+    """
+    whole = [text_parts(t) for t in texts]
+    parts = [p for t in whole for p in t]
+    hits, totals = [], []
+    for block in text_blocks(parts):
+        grams, bounds = text_trigrams(parts[block])
+        hits.append(np.concatenate([f.hits(grams, bounds) for f in filters], axis=1))
+        totals.append(np.diff(bounds))
+    firsts = np.cumsum([0, *map(len, whole)])[:-1]
+    hits, totals = (np.add.reduceat(np.concatenate(x), firsts) for x in (hits, totals))
+    rates = np.concatenate([f.false_rates for f in filters])
+    return np.maximum(0, (hits - totals[:, None] * rates) / (1 - np.minimum(rates, 0.999))), totals
+
+
 def slot_of(grams: np.ndarray, factor: int, bits: int) -> np.ndarray:
     mixed = grams.astype(np.uint64) * np.uint64(factor)
     return ((mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(64 - bits)).astype(np.int64)
@@ -126,7 +144,7 @@ def fit_language_filters(
     def count_trigrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for name, rows in batch.groupby("lang"):
-                texts = list(rows["text"])
+                texts = [part for text in rows["text"] for part in text_parts(text)]
                 for block in text_blocks(texts):
                     grams, counts = np.unique(text_trigrams(texts[block])[0], return_counts=True)
                     yield pd.DataFrame({"lang": name, "gram": grams, "uses": counts})
@@ -174,14 +192,12 @@ def with_language(docs: DataFrame, filters: list[LanguageFilters], *, text: str
     def identify(texts: pd.Series) -> pd.DataFrame:
         whole = [t or "" for t in texts]
         langs, scores = [UNKNOWN] * len(whole), np.zeros(len(whole))
-        for block in text_blocks(whole) if names else ():
-            grams, bounds = text_trigrams(whole[block])
-            counts = np.concatenate([f.counts(grams, bounds) for f in shared.value], axis=1)
-            totals = np.diff(bounds)
+        if names and whole:
+            counts, totals = count_in_languages(shared.value, whole)
             best = counts.argmax(axis=1)
             for i in np.flatnonzero(totals):
-                langs[block.start + i] = names[best[i]]
-                scores[block.start + i] = min(1.0, counts[i, best[i]] / totals[i])
+                langs[i] = names[best[i]]
+                scores[i] = min(1.0, counts[i, best[i]] / totals[i])
         return pd.DataFrame({"lang": langs, "score": scores})
 
     return docs.withColumn(into, identify(F.col(text)))
