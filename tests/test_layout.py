@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from assetlens.operators import layout
 from assetlens.operators.layout import files_read, write_for_lookups
 from assetlens.plans import recommendations as rec
 from tests.conftest import data_dir
@@ -25,6 +26,17 @@ def test_each_key_alone_prunes_files(spark, fresh_store):
         assert report.mean_files_read == reads / len(values) <= most
 
 
+def test_large_tables_are_cut_at_sampled_rows(spark, fresh_store, monkeypatch):
+    monkeypatch.setattr(layout, "SAMPLED_FILE_ROWS", 100)
+    # Half of the rows have one key, and some are copies.
+    rows = spark.range(20_000).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 997).alias("key"), F.lit("x").alias("value"))
+    write_for_lookups(rows, f"{fresh_store}/t", ["key"], 32)
+    stored = spark.read.parquet(f"{fresh_store}/t")
+    assert stored.exceptAll(rows).count() == 0 and stored.count() == 20_000
+    report = files_read(stored, "key").first()
+    assert report.file_count == 32 and report.mean_files_read < 2
+
+
 def test_small_tables_have_a_file_for_each_row(spark, fresh_store):
     write_for_lookups(spark.range(3), f"{fresh_store}/t", ["id"], 64)
     assert files_read(spark.read.parquet(f"{fresh_store}/t"), "id").first() == (3, 3, 3, 1.0)
