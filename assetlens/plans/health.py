@@ -264,7 +264,7 @@ def bucket_narratives(
     if complete is None:
         return prompts.select("bucket_code", notice.alias("narrative"), F.lit(False).alias("model_written"))
     # At most one prompt per bucket code (20 codes), so the prompt table is tiny.
-    replies = answer_prompts(prompts.repartition(4), complete, attempts=attempts).where("usable")
+    replies = answer_prompts(prompts.withColumn("earlier_attempts", F.lit(0)), complete, attempts=attempts, parallel_calls=4).where("usable").select("prompt_hash", "reply_text")
     joined = prompts.join(F.broadcast(replies), on="prompt_hash", how="left")
     text = F.trim(F.col("reply_text"))
     ok = text.isNotNull() & (F.length(text) > 0)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from assetlens.functions.numbers import number
 from assetlens.functions.replies import json_array_items, json_field
+from assetlens.operators import inference
 from assetlens.operators.html_tables import table_rows
 from assetlens.operators.inference import Completion, store_answers, unanswered
 from assetlens.plans import classification, recommendations as rec
 from assetlens.session import table_path
-from assetlens.sources.tables import read_single_csv, read_table, rewrite_clustered, replace_groups, write_single_csv
+from assetlens.sources.tables import append_table, read_single_csv, read_table, rewrite_clustered, replace_groups, write_single_csv
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 
@@ -130,6 +131,16 @@ def test_broken_run_repeats_one_batch_at_most(spark, fresh_store):
     assert asked.value == left and stored.count() == stored.select("prompt_hash").distinct().count() == 60
 
 
+def test_many_prompts_to_a_fast_model_are_stored_in_few_steps(spark, fresh_store, monkeypatch):
+    steps = []
+    monkeypatch.setattr(inference, "PROMPTS_PER_BATCH", 10)
+    monkeypatch.setattr(inference, "append_table", lambda df, path: steps.append(1) or append_table(df, path))
+    prompts = spark.range(600).select(F.lit("s").alias("system_prompt"), F.col("id").cast("string").alias("user_prompt"))
+    store_answers(unanswered(prompts.withColumn("prompt_hash", F.sha2("user_prompt", 256)), None), f"{fresh_store}/replies", lambda s, u: f"answer to {u}")
+    stored = spark.read.parquet(f"{fresh_store}/replies")
+    assert len(steps) <= 6 and stored.count() == stored.select("prompt_hash").distinct().count() == 600
+
+
 def test_dry_run_asks_and_writes_nothing(spark, fresh_store):
     def complete(system_prompt, user_prompt):
         raise AssertionError("asked")
