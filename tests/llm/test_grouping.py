@@ -184,6 +184,14 @@ def test_trusted_texts_decide_what_is_kept(spark):
     assert set(quality.fit_bucket_ratios(docs, docs.where("false"))) == {0.0}
 
 
+def test_every_trusted_text_counts(spark):
+    # Made-up texts: one word each in a corpus of 40,000, of which 30,000 are trusted.
+    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("w"), F.col("id")).alias("text"))
+    ratios = quality.fit_bucket_ratios(docs, docs.where("doc_id < 30000"))
+    counted = docs.where("doc_id < 30000").where(~quality.held_out("doc_id")).select(quality.gram_buckets(quality.word_hashes(quality.words_of(F.col("text"))))[0]).distinct()
+    assert sum(r > 0 for r in ratios) > 0.9 * counted.count()
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_quality_verdict_is_alike_at_every_size(spark, scale):
     root = data_dir(scale)
