@@ -1,6 +1,8 @@
 import pytest
 
+from assetlens.plans.assets import load_assets
 from assetlens.sources.tables import upsert_table
+from tests.conftest import data_dir
 
 
 def _rows(df):
@@ -34,3 +36,8 @@ def test_upsert_replaces_whole_groups(spark, fresh_store):
     rerun = spark.createDataFrame([("r9", "C", "d1", 9)], schema)
     keyed, unkeyed = _rows(upsert_table(rerun, path, ["rid"], replace_keys=["company", "day"]))
     assert keyed == [("r3", "D", "d1", 3), ("r9", "C", "d1", 9)] and unkeyed == []
+
+
+def test_day_counts_are_read_from_their_text_once(spark):
+    plan = load_assets(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 4
