@@ -326,3 +326,8 @@ def test_progress_agrees_with_both_snapshots(spark):
         counts = (len(before), len(after), len(before & after), len(before - after), len(after - before), len(new))
         assert (row.matched_before, row.matched_after, row.remaining, row.resolved, row.added, row.added_new) == counts
     assert any(r.resolved for r in progress.values()) and any(r.added_new for r in progress.values())
+
+
+def test_each_recommendation_is_read_once(spark):
+    plan = rec.query_recommendation_validate(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("jsonObjectKeys") == 1
