@@ -331,3 +331,12 @@ def test_progress_agrees_with_both_snapshots(spark):
 def test_each_recommendation_is_read_once(spark):
     plan = rec.query_recommendation_validate(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("jsonObjectKeys") == 1
+
+
+def test_matches_of_ordinary_companies_are_not_stored_to_be_ranked(spark, monkeypatch):
+    root, stored = data_dir("sf0.001"), []
+    recs = rec.query_recommendation_validate(spark, root).cache()
+    snapshot = risk_feature_snapshot(load_assets(spark, root), keep_all_columns=True).drop("computed_date").cache()
+    monkeypatch.setattr(rec, "stored_rows", lambda df: stored.append(df.columns) or df)
+    assert rec.recommendation_assets(recs, snapshot).count() > 0
+    assert not any("metric_value" in columns for columns in stored)
